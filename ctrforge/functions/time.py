@@ -135,3 +135,14 @@ def hour_keys_for_days(first_day: str | int, last_day: str | int, from_hh: int =
         keys.extend(format_hour_key(day + timedelta(hours=h)) for h in range(from_hh, 24))
         day += timedelta(days=1)
     return keys
+
+
+def day_numbers(first_day: str | int, last_day: str | int) -> list[int]:
+    """yyyyMMdd integers of every day in the inclusive range."""
+    day = parse_day_key(first_day)
+    last = parse_day_key(last_day)
+    out = []
+    while day <= last:
+        out.append(int(day.strftime("%Y%m%d")))
+        day += timedelta(days=1)
+    return out

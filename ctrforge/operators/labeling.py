@@ -58,10 +58,15 @@ def with_hour(df: DataFrame, ts: str = "created_date", name: str = "hour") -> Da
 
 
 def in_hours(df: DataFrame, hours: list[datetime] | None, col: str = "hour") -> DataFrame:
-    """Keep rows whose hour column is one of ``hours`` (None keeps all)."""
+    """Keep rows whose hour column is one of ``hours`` (None keeps all).
+
+    The hour list is a broadcast semi join: its size is the number of hours
+    asked for, a few thousand for a backfill of months.
+    """
     if hours is None:
         return df
-    return df.where(F.col(col).isin([F.lit(h) for h in hours]))
+    wanted = df.sparkSession.createDataFrame([(h,) for h in hours], f"{col} timestamp")
+    return df.join(F.broadcast(wanted), on=col, how="left_semi")
 
 
 def active_inventories(clicks: DataFrame, min_clicks: int = MIN_CLICKS) -> DataFrame:

@@ -35,13 +35,19 @@ def labelled_rows(log: DataFrame, batch_dttm: datetime, hours: list[datetime] |
     ``max_rows`` or ``sample_size`` of None switch that step off. ``log`` must
     cover one hour past the last labelled hour.
     """
-    copies = L.labelled_copies(log, batch_dttm, hours, min_clicks, tz)
-    if max_rows is not None:
+    # Staged once: the budget, the copy expansion and the sampler each read
+    # these tables more than once, and must not recompute the attribution.
+    copies = store.stage(L.labelled_copies(log, batch_dttm, hours, min_clicks, tz)
+                         .select(*CONTENT, "hour", "copies"))
+    # One small aggregate tells whether any hour can reach the budget or the
+    # sample size; when none can, those steps would keep every row.
+    peak = copies.groupBy("hour").agg(F.sum("copies").alias("n")).agg(F.max("n")).first()[0] or 0
+    if max_rows is not None and peak >= max_rows:
         clicks = L.valid_clicks(log).select(*L.KEY, "created_date")
-        active = L.in_hours(L.active_inventories(clicks, min_clicks), hours)
-        copies = L.apply_budget(copies, active, max_rows)
-    rows = expand_copies(copies.select(*CONTENT, "hour", "copies"))
-    if sample_size is not None:
+        active = store.stage(L.in_hours(L.active_inventories(clicks, min_clicks), hours))
+        copies = store.stage(L.apply_budget(copies, active, max_rows))
+    rows = expand_copies(copies)
+    if sample_size is not None and peak > sample_size:
         rows = take_per_group(rows, ["hour"], sample_size, seed, CONTENT, salt="hourly_sample")
     if random_key:
         rows = with_uniform_key(rows, seed, "random_sample", CONTENT, name="random_sample")
@@ -84,7 +90,7 @@ def run_labelling(spark: SparkSession, source_root: str, target: str, hour_keys:
     rows = labelled_rows(log, batch, hours, min_clicks, max_rows, sample_size, seed, tz)
     covered = covered_partitions(hours, tz)
     store.replace_covered(rows, target, LABELLED_PARTITIONS, covered)
-    return read_labelled(spark, target).where(store.partition_filter(LABELLED_PARTITIONS, covered))
+    return store.only_partitions(read_labelled(spark, target), LABELLED_PARTITIONS, covered)
 
 
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:

@@ -139,15 +139,21 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table; an absent table reads as empty with ``schema``."""
     if table_exists(spark, path):
-        return spark.read.parquet(path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     if schema is None:
         raise FileNotFoundError(path)
     return spark.createDataFrame([], schema)
 
 
-def partition_filter(partition_by: list[str], specs: list[tuple]):
-    """A predicate selecting the given partitions (one hash-set lookup per row)."""
-    key = F.to_json(F.array(*[F.col(c).cast("string") for c in partition_by]))
-    import json
-    wanted = sorted({json.dumps([str(v) for v in spec], separators=(",", ":")) for spec in specs})
-    return key.isin(wanted)
+def only_partitions(df: DataFrame, partition_by: list[str], specs: list[tuple]) -> DataFrame:
+    """Rows of ``df`` in the given partitions.
+
+    The partition list is a broadcast semi join, bounded by the number of
+    partitions asked for; on a stored table it prunes partitions at run time.
+    """
+    spark = df.sparkSession
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    ddl = ", ".join(f"`{c}` {types[c]}" for c in partition_by)
+    wanted = spark.createDataFrame([tuple(s) for s in specs], ddl)
+    return df.join(F.broadcast(wanted), on=partition_by, how="left_semi")
