@@ -88,8 +88,8 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
 
     Only partitions that exist are touched, each by one zero-row static insert.
     """
-    existing = stored_partitions(spark, path, partition_by)
-    specs = [s for s in specs if tuple(s) in existing]
+    existing = {tuple(str(v) for v in p) for p in stored_partitions(spark, path, partition_by)}
+    specs = [s for s in specs if tuple(str(v) for v in s) in existing]
     if not specs:
         return
     name = "ctrforge_clear_" + uuid.uuid4().hex[:12]
@@ -156,4 +156,4 @@ def only_partitions(df: DataFrame, partition_by: list[str], specs: list[tuple])
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     ddl = ", ".join(f"`{c}` {types[c]}" for c in partition_by)
     wanted = spark.createDataFrame([tuple(s) for s in specs], ddl)
-    return df.join(F.broadcast(wanted), on=partition_by, how="left_semi")
+    return df.join(F.broadcast(wanted), on=partition_by, how="left_semi").select(*df.columns)
