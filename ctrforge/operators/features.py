@@ -78,11 +78,9 @@ def one_hot(value: Column, vocabulary: list) -> Column:
     return F.array(*[F.when(value == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocabulary])
 
 
-def hashed(value: Column, dim: int) -> Column:
-    """1.0 at the MD5 bucket of the text, 0.0 elsewhere; all zero for NULL."""
-    bucket = md5_bucket(value, dim)
-    return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                       lambda i: F.when(i == bucket, F.lit(1.0)).otherwise(F.lit(0.0)))
+def one_hot_index(index: Column, dim: int) -> Column:
+    """1.0 at ``index`` (0-based) of ``dim`` slots, 0.0 elsewhere; all zero for NULL."""
+    return F.array(*[F.when(index == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(dim)])
 
 
 def stats_date(stats_dttm: Column) -> Column:
@@ -99,25 +97,31 @@ def calendar_block(stats_dttm: Column, stats_hh: Column, platform: Column) -> Co
                     one_hot(stats_hh, HOURS), one_hot(platform, PLATFORMS))
 
 
-def feature_vector(df: DataFrame) -> Column:
-    """The full 284-slot vector of a complete enriched row."""
-    keys = {
+def hash_keys() -> dict[str, Column]:
+    """Texts hashed into the four hashing-trick blocks."""
+    return {
         "media_cate_info": F.col("media_cate_info"),
         "script_tp_code": C.merge_script_type("script_tp_code"),
         "adver_media_key": C.cross_key("adver_id", "mediasite_no"),
         "ctgr_seq_2": F.col("ctgr_seq_2"),
     }
-    blocks = [calendar_block(F.col("stats_dttm"), F.col("stats_hh"), F.col("pltfom_tp_code"))]
-    blocks += [hashed(keys[name], dim) for name, dim in HASH_BLOCKS]
-    blocks.append(F.array((F.col("width") / 1000.0).cast("double"), (F.col("height") / 1000.0).cast("double"),
-                          F.col("size_ratio").cast("double")))
-    return F.concat(*blocks)
 
 
 def assemble(complete: DataFrame) -> DataFrame:
-    """(stats_dttm, stats_hh, features, label) for complete enriched rows."""
-    return complete.select("stats_dttm", "stats_hh", feature_vector(complete).alias("features"),
-                           F.col("click_yn").cast("int").alias("label"))
+    """(stats_dttm, stats_hh, features, label) for complete enriched rows.
+
+    Each MD5 bucket is computed once per row, then spread into its block.
+    """
+    keys = hash_keys()
+    buckets = complete.select(
+        "stats_dttm", "stats_hh", "pltfom_tp_code", "width", "height", "size_ratio", "click_yn",
+        *[md5_bucket(keys[name], dim).alias(f"_bucket_{name}") for name, dim in HASH_BLOCKS])
+    blocks = [calendar_block(F.col("stats_dttm"), F.col("stats_hh"), F.col("pltfom_tp_code"))]
+    blocks += [one_hot_index(F.col(f"_bucket_{name}"), dim) for name, dim in HASH_BLOCKS]
+    blocks.append(F.array((F.col("width") / 1000.0).cast("double"), (F.col("height") / 1000.0).cast("double"),
+                          F.col("size_ratio").cast("double")))
+    return buckets.select("stats_dttm", "stats_hh", F.concat(*blocks).alias("features"),
+                          F.col("click_yn").cast("int").alias("label"))
 
 
 def one_hot_views(log: DataFrame, tz: str = TM.REPORT_TZ) -> DataFrame:
