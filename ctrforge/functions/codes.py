@@ -53,22 +53,22 @@ def map_codes(value: Column | str, mapping: dict[str, list[str]],
 
 
 def product_code(ad_product: Column | str) -> Column:
-    """mba, nor, banner, mbw -> '01'; ...; anything else the text 'null' (X4)."""
+    """mba, nor, banner, mbw -> '01'; ...; anything else the text 'null'."""
     return map_codes(ad_product, PRODUCT_CODES)
 
 
 def platform_code(platform: Column | str) -> Column:
-    """web, w, W -> '01'; mobile, m, M -> '02'; else the text 'null' (X5)."""
+    """web, w, W -> '01'; mobile, m, M -> '02'; else the text 'null'."""
     return map_codes(platform, PLATFORM_CODES)
 
 
 def browser_code(browser: Column | str) -> Column:
-    """Raw JSON value of ``code``, quotes kept; '' when absent (X6)."""
+    """Raw JSON value of ``code``, quotes kept; '' when absent."""
     return F.regexp_extract(_col(browser), BROWSER_CODE_PATTERN, 1)
 
 
 def first_ip(remote_ip: Column | str) -> Column:
-    """First IP-like substring, '' when none (X7)."""
+    """First IP-like substring, '' when none."""
     return F.regexp_extract(_col(remote_ip), FIRST_IP_PATTERN, 0)
 
 
@@ -85,7 +85,7 @@ def ipv4_to_long(ip: Column | str) -> Column:
 
 def merge_script_type(script_tp_code: Column | str,
                       mapping: dict[str, str] = SCRIPT_TYPE_MERGE) -> Column:
-    """Replace merged script types ('14' is read as '03') (X11)."""
+    """Replace merged script types ('14' is read as '03')."""
     v = _col(script_tp_code)
     expr = v
     for old, new in mapping.items():
@@ -94,13 +94,13 @@ def merge_script_type(script_tp_code: Column | str,
 
 
 def vacant_if_empty(value: Column | str) -> Column:
-    """'' becomes 'vacant'; NULL stays NULL (X12)."""
+    """'' becomes 'vacant'; NULL stays NULL."""
     v = _col(value)
     return F.when(v == "", F.lit("vacant")).otherwise(v)
 
 
 def cross_key(left: Column | str, right: Column | str) -> Column:
-    """left + '_' + right, NULL when either side is NULL (X13)."""
+    """left + '_' + right, NULL when either side is NULL."""
     return F.concat(_col(left), F.lit("_"), _col(right))
 
 
@@ -109,7 +109,7 @@ def _size_parts(size_text: Column | str) -> Column:
 
 
 def size_width(size_text: Column | str) -> Column:
-    """Integer before the first '_' of a ``width_height`` text, else NULL (X14)."""
+    """Integer before the first '_' of a ``width_height`` text, else NULL."""
     return F.try_element_at(_size_parts(size_text), F.lit(1)).try_cast("int")
 
 

@@ -55,7 +55,7 @@ def local_date(ts: Column | str, tz: str = REPORT_TZ) -> Column:
 
 
 def local_day_number(ts: Column | str, tz: str = REPORT_TZ) -> Column:
-    """yyyyMMdd of the calendar day in ``tz`` (X3)."""
+    """yyyyMMdd of the calendar day in ``tz``."""
     return day_number(local_date(ts, tz))
 
 
@@ -75,7 +75,7 @@ def hour_key(hour_start: Column | str) -> Column:
 
 
 def shift_hours(ts: Column | str, hours: int) -> Column:
-    """Shift an instant by whole hours, across day, month and year ends (X1)."""
+    """Shift an instant by whole hours, across day, month and year ends."""
     return F.timestamp_seconds(epoch_seconds(ts) + F.lit(hours * 3600))
 
 
@@ -89,14 +89,14 @@ def weekday_name(d: Column) -> Column:
 
 
 def month_phase(day_of_month: Column) -> Column:
-    """Days 1-9 give 1, days 21-31 give 2, days 10-20 give 3 (X9)."""
+    """Days 1-9 give 1, days 21-31 give 2, days 10-20 give 3."""
     return (F.when(day_of_month <= 9, F.lit(1))
             .when(day_of_month >= 21, F.lit(2))
             .otherwise(F.lit(3)).cast("int"))
 
 
 def minute_bin(minute: Column, edges: tuple[int, ...] = MINUTE_BIN_EDGES) -> Column:
-    """Index of the left-closed bin holding ``minute``; NULL past the last edge (X10)."""
+    """Index of the left-closed bin holding ``minute``; NULL past the last edge."""
     expr = None
     for i in range(len(edges) - 1):
         cond = (minute >= edges[i]) & (minute < edges[i + 1])
@@ -124,7 +124,7 @@ def next_hour_key(key: str, hours: int = 1) -> str:
 
 
 def hour_keys_for_days(first_day: str | int, last_day: str | int, from_hh: int = 0) -> list[str]:
-    """Every hour h >= from_hh of every day in the inclusive range (X2).
+    """Every hour h >= from_hh of every day in the inclusive range.
 
     ``from_hh`` applies to each day, not only the first.
     """
