@@ -69,11 +69,20 @@ def in_hours(df: DataFrame, hours: list[datetime] | None, col: str = "hour") ->
     return df.join(F.broadcast(wanted), on=col, how="left_semi")
 
 
+def click_key_counts(clicks: DataFrame) -> DataFrame:
+    """Valid clicks counted per (inventory, campaign, address, click hour), combined map-side."""
+    return with_hour(clicks, name="click_hour").groupBy(*KEY, "click_hour").agg(F.count(F.lit(1)).alias("n"))
+
+
+def active_from_key_counts(key_counts: DataFrame, min_clicks: int = MIN_CLICKS) -> DataFrame:
+    """(hour, inventory_id, clicks) with at least ``min_clicks`` clicks in that hour alone."""
+    return (key_counts.groupBy(F.col("click_hour").alias("hour"), "inventory_id")
+            .agg(F.sum("n").alias("clicks")).where(F.col("clicks") >= min_clicks))
+
+
 def active_inventories(clicks: DataFrame, min_clicks: int = MIN_CLICKS) -> DataFrame:
     """(hour, inventory_id, clicks) with at least ``min_clicks`` valid clicks in that hour alone."""
-    return (with_hour(clicks).groupBy("hour", "inventory_id")
-            .agg(F.count(F.lit(1)).alias("clicks"))
-            .where(F.col("clicks") >= min_clicks))
+    return active_from_key_counts(click_key_counts(clicks), min_clicks)
 
 
 def rank_inventories(active: DataFrame) -> DataFrame:
@@ -85,19 +94,21 @@ def rank_inventories(active: DataFrame) -> DataFrame:
     return active.withColumn("rank", F.row_number().over(w))
 
 
-def click_counts_per_view_hour(clicks: DataFrame) -> DataFrame:
-    """Valid clicks counted per (inventory, campaign, address, view hour).
+def view_hour_counts(key_counts: DataFrame) -> DataFrame:
+    """Click counts per (inventory, campaign, address, view hour).
 
     A click of hour K can label views of hours K and K-1, so each count is
     emitted for both view hours before the final sum.
     """
-    per_hour = with_hour(clicks, name="click_hour").groupBy(*KEY, "click_hour").agg(
-        F.count(F.lit(1)).alias("n"))
-    slots = per_hour.select(*KEY, "n", F.explode(F.array(
+    slots = key_counts.select(*KEY, "n", F.explode(F.array(
         F.col("click_hour"), TM.shift_hours("click_hour", -1))).alias("hour"))
     return slots.groupBy(*KEY, "hour").agg(F.sum("n").alias("matched_clicks"))
 
 
+def click_counts_per_view_hour(clicks: DataFrame) -> DataFrame:
+    return view_hour_counts(click_key_counts(clicks))
+
+
 def normalised_columns(batch_dttm: datetime, tz: str = TM.REPORT_TZ) -> list:
     """Stored view columns from raw-log columns, in stored order."""
     ts = F.col("created_date")
@@ -146,11 +157,13 @@ def labelled_copies(log: DataFrame, batch_dttm: datetime, hours: list[datetime]
     The views are shuffled once, on the join key; grouping identical rows
     afterwards reuses that partitioning.
     """
-    clicks = valid_clicks(log).select(*KEY, "created_date")
-    active = in_hours(active_inventories(clicks, min_clicks), hours).select("hour", "inventory_id")
+    # one scan and one aggregation of the clicks serve both the active
+    # inventories and the per-key counts
+    key_counts = click_key_counts(valid_clicks(log).select(*KEY, "created_date"))
+    active = in_hours(active_from_key_counts(key_counts, min_clicks), hours).select("hour", "inventory_id")
     views = in_hours(with_hour(valid_views(log)), hours)
     views = views.join(active, on=["hour", "inventory_id"], how="left_semi")
-    joined = views.join(click_counts_per_view_hour(clicks), on=[*KEY, "hour"], how="left")
+    joined = views.join(view_hour_counts(key_counts), on=[*KEY, "hour"], how="left")
     norm = joined.select(*normalised_columns(batch_dttm, tz), "hour",
                          F.coalesce(F.col("matched_clicks"), F.lit(0)).alias("matched_clicks"))
     grouped = norm.groupBy(*norm.columns).agg(F.count(F.lit(1)).alias("view_copies"))

@@ -217,3 +217,37 @@ def weekday_quota_sample(spark: SparkSession, root: str, first_day: int | None =
                               ordinal=None, salt="weekday_quota")
     cols = [c for c in LABELLED_COLUMNS if c not in ("batch_dttm", "random_sample")]
     return picked.withColumn("remote_ip", C.first_ip("remote_ip")).select(*cols, "week_no")
+
+
+# ------------------------------------------------------------------ labelling health
+
+def budget_usage_by_hour(spark: SparkSession, root: str, min_clicks: int = L.MIN_CLICKS,
+                         max_rows: int = L.MAX_ROWS) -> DataFrame:
+    """Per UTC hour: active inventories, those the row budget takes, and the rows it keeps."""
+    log = read_raw_log(spark, root)
+    key_counts = L.click_key_counts(L.valid_clicks(log))
+    ranked = L.rank_inventories(L.active_from_key_counts(key_counts, min_clicks))
+    rows = L.inventory_rows(L.labelled_copies(log, D.batch_time(spark, root), None, min_clicks))
+    both = ranked.join(rows, ["hour", "inventory_id"], "left").fillna(0, subset=["rows"])
+    chosen = L.row_budget(ranked, rows, max_rows).select("hour", "inventory_id", F.lit(True).alias("taken"))
+    flagged = both.join(chosen, ["hour", "inventory_id"], "left")
+    taken = F.col("taken").isNotNull()
+    out = flagged.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("active_inventories"),
+        F.count(F.when(taken, 1)).alias("taken_inventories"),
+        F.sum("rows").cast("long").alias("attributed_rows"),
+        F.sum(F.when(taken, F.col("rows")).otherwise(0)).cast("long").alias("kept_rows"))
+    return out.withColumn("kept_share", F.col("kept_rows") / F.col("attributed_rows"))
+
+
+def sample_ctr_bias(spark: SparkSession, root: str, sample_size: int = L.SAMPLE_SIZE) -> DataFrame:
+    """Per report-zone hour: click rate of the hourly sample against all budgeted labelled rows."""
+    full = _labelled(spark, root, sample_size=None, random_key=False)
+    sample = _labelled(spark, root, sample_size=sample_size, random_key=False)
+
+    def rates(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("stats_dttm", "stats_hh").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"), F.avg("click_yn").alias(f"{prefix}_ctr"))
+
+    both = rates(full, "all").join(rates(sample, "sample"), ["stats_dttm", "stats_hh"], "left")
+    return both.withColumn("ctr_gap", F.col("sample_ctr") - F.col("all_ctr"))

@@ -64,16 +64,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def stored_partitions(spark: SparkSession, path: str, partition_by: list[str]) -> set[tuple]:
-    """Partition values present under ``path``, read from the folder names only."""
+    """Partition values that hold data files under ``path`` (read from the file listing only).
+
+    Folders left empty by an earlier clear do not count.
+    """
     if not table_exists(spark, path):
         return set()
     jvm = spark._jvm
-    pattern = path.rstrip("/") + "/" + "/".join(f"{c}=*" for c in partition_by)
+    pattern = path.rstrip("/") + "/" + "/".join(f"{c}=*" for c in partition_by) + "/part-*"
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     found = set()
     for status in fs.globStatus(hpath) or []:
-        parts = str(status.getPath().toString()).rstrip("/").split("/")[-len(partition_by):]
+        parts = str(status.getPath().getParent().toString()).rstrip("/").split("/")[-len(partition_by):]
         values = []
         for part in parts:
             raw = part.split("=", 1)[1]
