@@ -66,12 +66,19 @@ def inventory_click_rank(spark: SparkSession, root: str, min_clicks: int = L.MIN
 
 def inventory_row_budget(spark: SparkSession, root: str, min_clicks: int = L.MIN_CLICKS,
                          max_rows: int = L.MAX_ROWS) -> DataFrame:
-    """Per hour, the leading active inventories whose attributed rows fit the budget."""
+    """Per hour, the leading active inventories whose attributed rows fit the budget.
+
+    Attributed rows are counted from per-key click counts (a view with k
+    matching clicks stands for max(k, 1) rows), never by pairing rows.
+    """
     log = read_raw_log(spark, root)
-    clicks = L.valid_clicks(log)
-    ranked = L.rank_inventories(L.active_inventories(clicks, min_clicks))
-    pairs = L.attribution_pairs(L.valid_views(log), clicks)
-    rows = pairs.groupBy("hour", "inventory_id").agg(F.sum("copies").alias("rows"))
+    key_counts = L.click_key_counts(L.valid_clicks(log))
+    ranked = L.rank_inventories(L.active_from_key_counts(key_counts, min_clicks))
+    views = L.with_hour(L.valid_views(log)).join(ranked.select("hour", "inventory_id"),
+                                                 ["hour", "inventory_id"], "left_semi")
+    matched = views.join(L.view_hour_counts(key_counts), [*L.KEY, "hour"], "left")
+    rows = matched.groupBy("hour", "inventory_id").agg(
+        F.sum(F.greatest(F.coalesce(F.col("matched_clicks"), F.lit(0)), F.lit(1))).alias("rows"))
     chosen = L.row_budget(ranked, rows, max_rows)
     return chosen.select("hour", "inventory_id", F.col("rank").cast("int").alias("rank"),
                          F.col("rows").cast("long").alias("rows"), "rows_before")
