@@ -74,7 +74,7 @@ def test_sizes(spark):
     assert got["1_2_3"] == (1, None, None)
 
 
-def test_md5_buckets_match_published_checks(spark):
+def test_md5_buckets_known_values(spark):
     df = one_col(spark, ["1", "03", "adv1_10", ""])
     got = {r.v: (r.a, r.b, r.c) for r in df.select(
         "v", md5_bucket("v", 20).alias("a"), md5_bucket("v", 25).alias("b"), md5_bucket("v", 100).alias("c")).collect()}
