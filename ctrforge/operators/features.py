@@ -156,3 +156,21 @@ def fit_vocabularies(complete: DataFrame) -> DataFrame:
     # one window partition per encoded column, holding only its distinct values
     w = Window.partitionBy("column_name").orderBy(F.col("num").asc_nulls_last(), F.col("value"))
     return distinct.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("position"))
+
+
+def vocabulary_misses(complete: DataFrame) -> DataFrame:
+    """Per report-zone day, encoded values outside the fixed vocabularies, with their row counts.
+
+    Such values encode as an all-zero block, so a growing count means the
+    vocabularies need refitting.
+    """
+    d = stats_date(F.col("stats_dttm"))
+    fixed = [("month_cate", TM.month_phase(F.dayofmonth(d)).cast("string"), [str(v) for v in MONTH_PHASES]),
+             ("week", TM.weekday_name(d), WEEKDAYS_SORTED),
+             ("stats_hh", F.col("stats_hh").cast("string"), [str(v) for v in HOURS]),
+             ("pltfom_tp_code", F.col("pltfom_tp_code"), PLATFORMS)]
+    misses = complete.select("stats_dttm", F.explode(F.array(*[
+        F.when(~value.isin(*vocab), F.struct(F.lit(name).alias("column_name"), value.alias("value")))
+        for name, value, vocab in fixed])).alias("m")).where(F.col("m").isNotNull())
+    return misses.groupBy("stats_dttm", F.col("m.column_name").alias("column_name"),
+                          F.col("m.value").alias("value")).agg(F.count(F.lit(1)).alias("rows"))

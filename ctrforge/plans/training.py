@@ -185,3 +185,8 @@ def train_ctr_model(spark: SparkSession, root: str, holdout_days: int = 2) -> Da
     cutoff = TM.day_numbers(int(last), int(last))[0]
     first_held = int((TM.parse_day_key(cutoff) - timedelta(days=holdout_days - 1)).strftime("%Y%m%d"))
     return train_and_score(sets, first_held, D.output_path(spark, "ctr_model"))
+
+
+def vocabulary_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Encoded values of the training inputs that the fixed vocabularies do not cover, per day."""
+    return FE.vocabulary_misses(complete_rows_only(spark, root))

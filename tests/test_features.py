@@ -49,3 +49,9 @@ def test_vocabularies_sort_numbers_as_numbers(spark):
     vocab = {(r.column_name, r.value): r.position for r in FE.fit_vocabularies(enriched_rows(spark, rows)).collect()}
     assert [vocab[("stats_hh", str(h))] for h in (2, 9, 10)] == [0, 1, 2]
     assert vocab[("script_tp_code", "03")] == 0 and ("script_tp_code", "14") not in vocab
+
+
+def test_vocabulary_misses_count_unknown_platforms(spark):
+    rows = [{"pltfom_tp_code": "null"}] * 3 + [{}]
+    got = [tuple(r) for r in FE.vocabulary_misses(enriched_rows(spark, rows)).collect()]
+    assert got == [(20260310, "pltfom_tp_code", "null", 3)]
