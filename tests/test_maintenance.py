@@ -8,7 +8,6 @@ from ctrforge.plans import click_reports as CR
 from ctrforge.plans import log_reports as LR
 from ctrforge.plans import maintenance as M
 from ctrforge.schemas import RAW_LOG_COLUMNS
-from ctrforge.sources import ingest
 
 from helpers import log_frame, log_row, utc
 

@@ -1,7 +1,6 @@
 from collections import Counter
 from datetime import timedelta
 
-from ctrforge.operators import labeling as L
 from ctrforge.plans import labelling as P
 from ctrforge.streaming import hourly as H
 
