@@ -41,12 +41,14 @@ def labelled_rows(log: DataFrame, batch_dttm: datetime, hours: list[datetime] |
                          .select(*CONTENT, "hour", "copies"))
     # One small aggregate tells whether any hour can reach the budget or the
     # sample size; when none can, those steps would keep every row.
-    peak = copies.groupBy("hour").agg(F.sum("copies").alias("n")).agg(F.max("n")).first()[0] or 0
+    stats = (copies.groupBy("hour").agg(F.sum("copies").alias("n"), F.max("copies").alias("m"))
+             .agg(F.max("n"), F.max("m")).first())
+    peak, largest = stats[0] or 0, stats[1] or 0
     if max_rows is not None and peak >= max_rows:
         clicks = L.valid_clicks(log).select(*L.KEY, "created_date")
         active = store.stage(L.in_hours(L.active_inventories(clicks, min_clicks), hours))
         copies = store.stage(L.apply_budget(copies, active, max_rows))
-    rows = expand_copies(copies)
+    rows = expand_copies(copies, max_copies=largest)
     if sample_size is not None and peak > sample_size:
         rows = take_per_group(rows, ["hour"], sample_size, seed, CONTENT, salt="hourly_sample")
     if random_key:
