@@ -79,7 +79,12 @@ def one_hot(value: Column, vocabulary: list) -> Column:
 
 
 def one_hot_index(index: Column, dim: int) -> Column:
-    """1.0 at ``index`` (0-based) of ``dim`` slots, 0.0 elsewhere; all zero for NULL."""
+    """1.0 at ``index`` (0-based) of ``dim`` slots, 0.0 elsewhere; all zero for NULL.
+
+    An explicit array keeps the block inside generated code, where the index
+    expression is computed once per row; a ``transform`` lambda would run
+    interpreted and, once projections are collapsed, recompute it per slot.
+    """
     return F.array(*[F.when(index == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(dim)])
 
 
