@@ -156,14 +156,14 @@ def _unbudgeted_copies(spark: SparkSession, root: str, min_clicks: int = L.MIN_C
 
 def label_clicked_views(spark: SparkSession, root: str) -> DataFrame:
     """Label every hour of the log and store it partitioned by day and hour."""
-    return P.run_labelling(spark, root, D.output_path(spark, "labelled_log"), None,
+    return P.run_labelling(spark, root, D.output_path(spark, root, "labelled_log"), None,
                            batch_dttm=D.batch_time(spark, root), seed=D.SEED)
 
 
 def backfill_labelled_log(spark: SparkSession, root: str, from_hh: int = 0) -> DataFrame:
     """Label every hour of the log's UTC day span from ``from_hh`` in one plan."""
     first, last = D.log_span_days(spark, root)
-    return P.run_backfill(spark, root, D.output_path(spark, "labelled_log_backfill"), first, last,
+    return P.run_backfill(spark, root, D.output_path(spark, root, "labelled_log_backfill"), first, last,
                           from_hh, batch_dttm=D.batch_time(spark, root), seed=D.SEED)
 
 

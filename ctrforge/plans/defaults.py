@@ -49,6 +49,14 @@ def log_span_days(spark: SparkSession, root: str, tz: str = "UTC") -> tuple[int,
     return row["lo"], row["hi"]
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Folder of a stored table written by an entry point."""
-    return work_path(spark, "tables", name)
+def output_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of a table an entry point stores for the sources under ``root``.
+
+    Tables of different source folders never share a folder (or a stream
+    checkpoint): the folder holds the source folder's name and a short hash of
+    its full path.
+    """
+    import hashlib
+    clean = root.rstrip("/")
+    key = clean.rsplit("/", 1)[-1] + "-" + hashlib.sha1(clean.encode("utf-8")).hexdigest()[:8]
+    return work_path(spark, "tables", key, name)

@@ -142,19 +142,19 @@ def _src(spark: SparkSession, root: str) -> Sources:
 
 
 def refresh_product_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_product(_src(spark, root), D.output_path(spark, "product_snapshot"), load_hour_id())
+    return refresh_product(_src(spark, root), D.output_path(spark, root, "product_snapshot"), load_hour_id())
 
 
 def refresh_advertiser_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_advertiser(_src(spark, root), D.output_path(spark, "advertiser_snapshot"), load_hour_id())
+    return refresh_advertiser(_src(spark, root), D.output_path(spark, root, "advertiser_snapshot"), load_hour_id())
 
 
 def refresh_media_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_media(_src(spark, root), D.output_path(spark, "media_snapshot"), load_hour_id())
+    return refresh_media(_src(spark, root), D.output_path(spark, root, "media_snapshot"), load_hour_id())
 
 
 def refresh_code_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_code(_src(spark, root), D.output_path(spark, "code_snapshot"), load_hour_id())
+    return refresh_code(_src(spark, root), D.output_path(spark, root, "code_snapshot"), load_hour_id())
 
 
 def _billing_span(src: Sources) -> tuple[int, int]:
@@ -166,13 +166,13 @@ def copy_billing_stats(spark: SparkSession, root: str) -> DataFrame:
     """Copy the billing rows of every billed day (targeting '01')."""
     src = _src(spark, root)
     lo, hi = _billing_span(src)
-    return copy_billing(src, D.output_path(spark, "billing_hourly_stats"), lo, hi)
+    return copy_billing(src, D.output_path(spark, root, "billing_hourly_stats"), lo, hi)
 
 
 def refresh_all_dimensions(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     lo, hi = _billing_span(src)
-    return refresh_all(src, D.output_path(spark, "dimensions"), load_hour_id(), lo, hi)
+    return refresh_all(src, D.output_path(spark, root, "dimensions"), load_hour_id(), lo, hi)
 
 
 def product_standard_categories(spark: SparkSession, root: str) -> DataFrame:

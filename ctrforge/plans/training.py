@@ -139,7 +139,7 @@ def _busiest_local_hour(spark: SparkSession, root: str) -> tuple[int, int]:
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     """The training set of the log's busiest hour, stored under ver_01."""
-    return build_training_sets(spark, root, D.output_path(spark, "training_sets"),
+    return build_training_sets(spark, root, D.output_path(spark, root, "training_sets"),
                                [_busiest_local_hour(spark, root)], seed=D.SEED,
                                batch_dttm=D.batch_time(spark, root))
 
@@ -147,7 +147,7 @@ def build_training_set(spark: SparkSession, root: str) -> DataFrame:
 def backfill_training_sets(spark: SparkSession, root: str, from_hh: int = 0) -> DataFrame:
     """Training sets for every report-zone hour of the log's span, from ``from_hh`` each day."""
     first, last = D.log_span_days(spark, root, TM.REPORT_TZ)
-    return build_training_sets(spark, root, D.output_path(spark, "training_sets_backfill"),
+    return build_training_sets(spark, root, D.output_path(spark, root, "training_sets_backfill"),
                                local_hour_list(first, last, from_hh), seed=D.SEED,
                                batch_dttm=D.batch_time(spark, root))
 
@@ -184,7 +184,7 @@ def train_ctr_model(spark: SparkSession, root: str, holdout_days: int = 2) -> Da
         return spark.createDataFrame([], "row_id bigint, label int, p_click double")
     cutoff = TM.day_numbers(int(last), int(last))[0]
     first_held = int((TM.parse_day_key(cutoff) - timedelta(days=holdout_days - 1)).strftime("%Y%m%d"))
-    return train_and_score(sets, first_held, D.output_path(spark, "ctr_model"))
+    return train_and_score(sets, first_held, D.output_path(spark, root, "ctr_model"))
 
 
 def vocabulary_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -84,9 +84,10 @@ class StreamState:
                                                T.StructField("batch_id", T.LongType())]))
         return seen.where(F.col("batch_id") < batch_id).agg(F.max("max_created")).first()[0]
 
-    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+    def write_batch(self, name: str, df: DataFrame, batch_id: int, by: list[str] | None = None) -> None:
+        """Overwrite this batch's partitions of table ``name`` (optionally also split by ``by``)."""
         store.overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path(name),
-                                   ["batch_id"])
+                                   [*(by or []), "batch_id"])
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         return store.read_stored(self.spark, self.path(name), schema)
@@ -153,15 +154,25 @@ def ctr_from_counts(counts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ streaming labeller
 
-PENDING_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("hour", T.TimestampType()),
+PENDING_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("hour_id", T.LongType()),
                                                        T.StructField("batch_id", T.LongType())])
+
+
+def hour_id(ts) -> F.Column:
+    """Hours since the epoch: the pending table's partition key."""
+    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+
+
+def _hour_number(moment) -> int:
+    return int(moment.timestamp()) // 3600
 EMITTED_SCHEMA = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("batch_id", T.LongType())])
 
 
 def _labels_for_hours(state: StreamState, hours: list, batch_dttm, min_clicks: int) -> DataFrame:
     """Labelled rows of closed hours, from the stored non-late rows of those hours and the next."""
-    needed = sorted({h for h in hours} | {h + timedelta(hours=1) for h in hours})
-    pending = L.in_hours(state.read("pending", PENDING_SCHEMA), needed).select(*RAW_LOG_COLUMNS)
+    needed = sorted({_hour_number(h) for h in hours} | {_hour_number(h) + 1 for h in hours})
+    # a partition filter: only the pending rows of the closing hours and the next are read
+    pending = state.read("pending", PENDING_SCHEMA).where(F.col("hour_id").isin(needed)).select(*RAW_LOG_COLUMNS)
     copies = L.labelled_copies(pending, batch_dttm, hours, min_clicks)
     return expand_copies(copies.select(*STREAM_LABEL_COLUMNS, "copies")).select(*STREAM_LABEL_COLUMNS)
 
@@ -190,7 +201,8 @@ def run_labelling_stream(spark: SparkSession, log_path: str, folder: str, min_cl
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _prepare_batch(state, batch, batch_id)
         keep = L.valid_views(rows).unionByName(L.valid_clicks(rows))
-        state.write_batch("pending", keep.withColumn("hour", TM.utc_hour("created_date")), batch_id)
+        state.write_batch("pending", keep.withColumn("hour_id", hour_id(F.col("created_date"))), batch_id,
+                          by=["hour_id"])
         watermark = state.carried_max(batch_id + 1)
         if watermark is None:
             return
@@ -202,13 +214,18 @@ def run_labelling_stream(spark: SparkSession, log_path: str, folder: str, min_cl
 
 
 def _open_hours(state: StreamState, batch_id: int, limit=None) -> list:
-    """Hours with pending rows, not yet emitted by an earlier batch, at or before ``limit``."""
-    pending = state.read("pending", PENDING_SCHEMA).select("hour").distinct()
-    emitted = state.read("emitted", EMITTED_SCHEMA).where(F.col("batch_id") < batch_id).select("hour")
-    open_hours = pending.join(emitted, "hour", "left_anti")
+    """Hours with pending rows, not yet emitted by an earlier batch, at or before ``limit``.
+
+    Pending hours come from the partition listing, not from reading rows.
+    """
+    from datetime import datetime, timezone
+    pending = {int(p[0]) for p in store.stored_partitions(state.spark, state.path("pending"), ["hour_id", "batch_id"])}
+    emitted = state.read("emitted", EMITTED_SCHEMA).where(F.col("batch_id") < batch_id).select("hour").collect()
+    done = {_hour_number(r["hour"] if r["hour"].tzinfo else r["hour"].replace(tzinfo=timezone.utc)) for r in emitted}
+    hours = sorted(pending - done)
     if limit is not None:
-        open_hours = open_hours.where(F.col("hour") <= F.lit(limit))
-    return sorted(r["hour"] for r in open_hours.collect())
+        hours = [h for h in hours if h <= _hour_number(limit)]
+    return [datetime.fromtimestamp(h * 3600, tz=timezone.utc) for h in hours]
 
 
 def flush(state: StreamState, min_clicks: int = L.MIN_CLICKS, batch_dttm=None) -> None:
