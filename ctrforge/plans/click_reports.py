@@ -131,7 +131,8 @@ def approx_click_delay_quantiles(spark: SparkSession, root: str, accuracy: int =
 def orphan_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Valid clicks per UTC hour and inventory, and how many label no valid view."""
     log = read_raw_log(spark, root)
-    view_keys = (L.with_hour(L.valid_views(log)).select(*L.KEY, "hour").distinct()
+    # each view covers clicks of its hour and the next; one distinct over both
+    view_keys = (L.with_hour(L.valid_views(log))
                  .select(*L.KEY, F.explode(F.array(F.col("hour"), TM.shift_hours("hour", 1))).alias("hour"))
                  .distinct().withColumn("seen", F.lit(True)))
     clicks = (L.with_hour(L.valid_clicks(log)).groupBy(*L.KEY, "hour")
