@@ -54,3 +54,16 @@ def test_labelled_rows_have_keys_in_range_and_distinct(spark, scratch):
     keys_seen = [r.random_sample for r in out.collect()]
     assert all(0.0 <= k < 1.0 for k in keys_seen) and len(set(keys_seen)) == len(keys_seen)
     assert out.where(F.col("batch_dttm") != F.lit(utc(2030, 1, 1))).count() == 0
+
+
+def test_hourly_sample_is_exact_on_the_log(spark, data_dir):
+    import os
+    from collections import Counter
+    from ctrforge.sources.tables import read_raw_log
+    log = read_raw_log(spark, os.path.join(data_dir, "sf0.01"))
+    batch = utc(2030, 1, 1)
+    full = Counter((r.stats_dttm, r.stats_hh) for r in
+                   P.labelled_rows(log, batch, None, max_rows=None, sample_size=None, random_key=False).collect())
+    sampled = Counter((r.stats_dttm, r.stats_hh) for r in
+                      P.labelled_rows(log, batch, None, max_rows=None, sample_size=3, seed=9).collect())
+    assert sampled == Counter({h: min(3, n) for h, n in full.items()})
