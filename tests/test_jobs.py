@@ -67,3 +67,16 @@ def test_hourly_sample_is_exact_on_the_log(spark, data_dir):
     sampled = Counter((r.stats_dttm, r.stats_hh) for r in
                       P.labelled_rows(log, batch, None, max_rows=None, sample_size=3, seed=9).collect())
     assert sampled == Counter({h: min(3, n) for h, n in full.items()})
+
+
+def test_budget_in_labelling_matches_budget_report(spark, data_dir):
+    import os
+    from ctrforge.functions import time as TM
+    from ctrforge.plans import click_reports as CR
+    from ctrforge.sources.tables import read_raw_log
+    root = os.path.join(data_dir, "sf0.01")
+    log = read_raw_log(spark, root)
+    rows = P.labelled_rows(log, utc(2030, 1, 1), None, max_rows=5, sample_size=None, random_key=False)
+    got = {(r.h, r.media_script_no) for r in rows.select(TM.utc_hour("log_dttm").alias("h"), "media_script_no").distinct().collect()}
+    want = {(r.hour, r.inventory_id) for r in CR.inventory_row_budget(spark, root, max_rows=5).where(F.col("rows") > 0).collect()}
+    assert got == want and len(want) > 0
