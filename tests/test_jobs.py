@@ -80,3 +80,20 @@ def test_budget_in_labelling_matches_budget_report(spark, data_dir):
     got = {(r.h, r.media_script_no) for r in rows.select(TM.utc_hour("log_dttm").alias("h"), "media_script_no").distinct().collect()}
     want = {(r.hour, r.inventory_id) for r in CR.inventory_row_budget(spark, root, max_rows=5).where(F.col("rows") > 0).collect()}
     assert got == want and len(want) > 0
+
+
+def test_weekday_quota_is_exact(spark, data_dir):
+    import os
+    from collections import Counter
+    from ctrforge.plans import click_reports as CR
+    root = os.path.join(data_dir, "sf0.01")
+    out = CR.weekday_quota_sample(spark, root, targeting="ALL", sample_cnt=14)
+    got = Counter(r.week_no for r in out.collect())
+    labelled = CR._labelled(spark, root).where(F.col("advrts_prdt_code") == "01")
+    days = Counter(r.stats_dttm for r in labelled.select("stats_dttm").collect())
+    from datetime import date
+    eligible = Counter()
+    for d, n in days.items():
+        eligible[date(d // 10000, d // 100 % 100, d % 100).isoweekday()] += n
+    assert got == Counter({w: min(2, n) for w, n in eligible.items()})
+    assert all("." in r.remote_ip or r.remote_ip == "" or r.remote_ip.isdigit() for r in out.collect())
