@@ -75,3 +75,15 @@ def test_stream_labels_match_batch_labels(spark, scratch):
     want = Counter(tuple(r) for r in batch.select(*H.STREAM_LABEL_COLUMNS).collect())
     # views of the first three hours also match the next hour's click from the same address
     assert got == want and sum(want.values()) == 42
+
+
+def test_stream_labels_survive_a_restart(spark, scratch):
+    rows = traffic()[:-3]
+    glob = write_files(spark, scratch, [rows[i:i + 6] for i in range(0, len(rows), 6)])
+    state = H.run_labelling_stream(spark, glob, scratch + "/s", min_clicks=3)
+    H.flush(state, min_clicks=3)
+    first = Counter(tuple(r) for r in H.emitted_labels(state).collect())
+    # a second start finds every batch committed, replays nothing and closes nothing new
+    again = H.run_labelling_stream(spark, glob, scratch + "/s", min_clicks=3)
+    H.flush(again, min_clicks=3)
+    assert Counter(tuple(r) for r in H.emitted_labels(again).collect()) == first and first
