@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ctrforge.llm import block_naming, jaccard_join, mixing, packing
+
 
-from ctrforge.llm import jaccard_join
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,3 +23,23 @@ def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents linked by a Jaccard index of 0.9 on three-word shingles."""
     found = jaccard_join.jaccard_components(documents(spark, folder))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the copy of its text that stays and the size of its group."""
+    return block_naming.exact_copies(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every tokenised document lies in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(documents(spark, folder), tokenizer_file(), capacity=2048)
+    digests = pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack_pieces(digests, capacity=2048)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix by weighted sources takes."""
+    return mixing.mix_sources(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target",
+        (F.col("copies") * F.col("size")).alias("taken"))
