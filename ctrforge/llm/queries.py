@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrforge.llm import block_naming, jaccard_join, mixing, packing
+from ctrforge.llm import block_naming, jaccard_join, language_mixture, mixing, packing, quality_ranking
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -43,3 +43,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(documents(spark, folder)).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _fold(folds: int) -> Column:
+    """A fold number that depends on doc_id alone; null for a null id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, by a model that never saw one fold in four."""
+    docs = documents(spark, folder)
+    model = language_mixture.fit_languages(docs.where(_fold(4) != 2))
+    found = language_mixture.language_mixtures(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
+                        F.col("language").alias("lang_pred"), "score", "languages", "shares")
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, by a model that never saw one fold in three."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(_fold(3) != 1).select("doc_id", "quality")
+    model = quality_ranking.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    found = quality_ranking.quality_scores(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -38,3 +38,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return (rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
             .join(copies, [key, "_salt"], "left").drop("_salt"))
+
+
+def sample_per_label(rows: DataFrame, label: str, key: Column, most: int,
+                     totals: dict | None = None) -> DataFrame:
+    """About `most` rows of each label, or all where there are fewer, chosen by a hash of `key`.
+
+    `totals` gives the rows of each label where they are known already.
+    """
+    if totals is None:
+        totals = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
+    chosen = F.lit(False)
+    for value, total in totals.items():
+        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < most / total))
+    return rows.where(chosen)

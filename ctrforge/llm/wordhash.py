@@ -42,6 +42,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def in_word(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a word."""
+    return _IN_WORD[data]
+
+
 def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes of all texts end to end, n + 1 offsets); null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
