@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ctrforge.llm.tables import salted_lookup
+from ctrforge.llm.tables import row_keys, salted_lookup
 from ctrforge.sources.store import stage
 
 BLOCK_BYTES = 4096
@@ -75,12 +75,6 @@ def _name_parts(parts: DataFrame) -> DataFrame:
             .select("id_key", "text_key", "blocks", "at", (F.col("name") + F.col("shift")).alias("name")))
 
 
-def row_keys(id_col: str, text_col: str) -> list:
-    """Two columns that tell rows apart even where ids repeat or are null."""
-    return [F.xxhash64(F.col(id_col)).alias("id_key"),
-            F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key")]
-
-
 def text_identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_key, text_key, identity): equal identities mean byte-equal texts, null being empty."""
     blocks = F.greatest(F.ceil(F.length("bytes") / BLOCK_BYTES), F.lit(1)).cast("int")

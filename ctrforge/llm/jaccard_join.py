@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrforge.llm.components import components
-from ctrforge.llm.tables import salted_lookup, text_steps
+from ctrforge.llm.tables import row_keys, salted_lookup, text_steps
 from ctrforge.llm.wordhash import mix, shingle_sets
 from ctrforge.sources.store import stage
 
@@ -230,14 +230,15 @@ def _true_links(sets: DataFrame, percent: int) -> DataFrame:
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 3, percent: int = 90) -> DataFrame:
-    """(id, n_shingles, component_id) for every row of `docs`.
+    """(id, text_key, n_shingles, component_id, class) for every row of `docs`.
 
     Two rows link when 100 * intersection >= percent * union of their sets of
     distinct shingles of `shingle_words` words; component_id is the smallest id
     reachable by links. A text with fewer words is one shingle, its whole word
     sequence. Null, empty and word-free texts have no shingle and link with
     nothing. Repeated ids stay separate rows; rows with a null id take part and
-    get the smallest id of their component, null if it has none.
+    get the smallest id of their component, null if it has none. `class` names
+    the component, null for a row without shingles, and `text_key` hashes the text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
@@ -264,6 +265,24 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = joined.groupBy("component").agg(F.min("low").alias("component_id"), F.sum("copies").alias("members"))
     shared = (joined.select("node", "component").join(lowest.where("members > 1"), "component")
-              .select("node", "component_id"))
+              .select("node", "component", F.struct("component_id").alias("lowest")))
+    lowest_id = F.when(F.col("lowest").isNull(), F.col("id")).otherwise(F.col("lowest.component_id"))
     return (salted_lookup(named, shared, "node", F.col("id"))
-            .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+            .select("id", "text_key", "n_shingles", lowest_id.alias("component_id"),
+                    F.coalesce("component", "node").alias("class")))
+
+
+def keep_one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs` with all their columns, one of each component of linked texts.
+
+    The smallest id stays, a null id only without any other. Rows without
+    shingles stay.
+    """
+    found = stage(jaccard_components(docs, id_col, text_col, shingle_words, percent))
+    row = F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key")
+    kept = (found.where("class is not null").groupBy("class").agg(F.min(row).alias("row")).select("row.id", "row.text_key")
+            .union(found.where("class is null").select("id", "text_key").distinct())
+            .select(F.xxhash64("id").alias("_id_key"), F.col("text_key").alias("_text_key")))
+    keys = [key.alias(f"_{name}") for key, name in zip(row_keys(id_col, text_col), ("id_key", "text_key"))]
+    return docs.select("*", *keys).join(kept, ["_id_key", "_text_key"], "left_semi").select(*docs.columns)

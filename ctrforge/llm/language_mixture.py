@@ -122,35 +122,39 @@ def mixture(likelihood: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return result
 
 
+def text_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+    """Shares (text, language) of whole texts; all 0 for texts without letters."""
+    texts = texts.fill_null("")
+    share = np.zeros((len(texts), max(len(model.labels), 1)))
+    known = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False))
+    if not len(known) or not model.labels:
+        return share
+    data, offsets = utf8_view(pc.utf8_lower(texts))
+    inside = in_word(data)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begin = offsets[:-1][known]
+    first[begin] = True
+    words, grams = np.flatnonzero(first), _grams(data)
+    fit = np.stack([np.add.reduceat(row[grams], words) for row in model.log_probability], axis=1)
+    lo, hi = np.searchsorted(words, begin), np.searchsorted(words, offsets[1:][known])
+    rows = np.concatenate([np.arange(a, b) for a, b in zip(lo, hi)])
+    share[known] = mixture(fit[rows], np.concatenate([[0], np.cumsum(hi - lo)])[:-1])
+    return share
+
+
 def _predict(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = pa.array([*model.labels, UNKNOWN], pa.string())
         for batch in text_steps(batches, "text"):
-            texts = batch.column("text").fill_null("")
-            lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            data, offsets = utf8_view(pc.utf8_lower(texts))
-            share = np.zeros((batch.num_rows, max(len(model.labels), 1)))
-            known = np.flatnonzero(lettered) if model.labels else np.empty(0, dtype=int)
-            if len(known):
-                inside = in_word(data)
-                first = inside.copy()
-                first[1:] &= ~inside[:-1]
-                begin = offsets[:-1][known]
-                first[begin] = True
-                words = np.flatnonzero(first)
-                grams = _grams(data)
-                fit = np.stack([np.add.reduceat(row[grams], words) for row in model.log_probability], axis=1)
-                lo, hi = np.searchsorted(words, begin), np.searchsorted(words, offsets[1:][known])
-                rows = np.concatenate([np.arange(a, b) for a, b in zip(lo, hi)])
-                share[known] = mixture(fit[rows], np.concatenate([[0], np.cumsum(hi - lo)])[:-1])
-            best, score = share.argmax(axis=1), share.max(axis=1)
-            kept = share > 0
-            ends = np.concatenate([[0], np.cumsum(kept.sum(axis=1))])
-            labels = pa.array([*model.labels, UNKNOWN], pa.string())
+            share = text_shares(batch.column("text"), model)
+            best, score, kept = share.argmax(axis=1), share.max(axis=1), share > 0
+            ends = pa.array(np.concatenate([[0], np.cumsum(kept.sum(axis=1))]), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), labels.take(pa.array(np.where(score > 0, best, len(model.labels)))),
                 pa.array(np.minimum(score, 1.0)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), labels.take(pa.array(np.nonzero(kept)[1]))),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(share[kept]))],
+                pa.ListArray.from_arrays(ends, labels.take(pa.array(np.nonzero(kept)[1]))),
+                pa.ListArray.from_arrays(ends, pa.array(share[kept]))],
                 names=["id", "language", "score", "languages", "shares"])
     return run
 
@@ -165,3 +169,14 @@ def language_mixtures(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(_predict(model), f"id {id_type}, language string, score double, "
                                             "languages array<string>, shares array<double>")
+
+
+def drop_unknown_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` in which some language is found, with all their columns.
+
+    Null and empty texts, and texts without letters, go.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_steps(batches, text_col):
+            yield batch.filter(pa.array(text_shares(batch.column(text_col), model).max(axis=1) > 0))
+    return docs.mapInArrow(run, docs.schema)

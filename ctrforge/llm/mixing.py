@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ctrforge.llm.tables import row_keys
 from ctrforge.sources.store import stage
 
 #: Parts into which the documents of one size in one group are ranked.
@@ -133,3 +134,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rates = entropy_rates(targets.select("group", "tokens"), {"group": targets.select("group", "target")})
     totals = targets.select("group", F.col("tokens").alias("source_size"), "target")
     return round_to_copies(sized, rates.select("group", "rate")).join(totals, "group")
+
+
+def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of `docs` with all their columns, each as often as `mix_sources` copies it."""
+    keyed = docs.withColumn("_row", F.struct(*row_keys(id_col, text_col)))
+    copies = (mix_sources(keyed, "_row", text_col, source_col).where("copies > 0")
+              .groupBy(F.col("id").alias("_row")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")))
+    share = F.ceil(F.col("_copies") / F.col("_rows")).cast("int")
+    return (keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), share)))
+            .select(*docs.columns))

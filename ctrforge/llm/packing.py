@@ -117,14 +117,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             .select(*pieces.columns, "_place.*"))
 
 
-def _cut(tokenizer: str, end_id: int, capacity: int):
+def _cut(tokenizer: str, capacity: int, end_id: int | None, id_bytes: int, shift: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_tokenizer(tokenizer)
+        tail = [] if end_id is None else [end_id]
         for batch in text_steps(batches, "text"):
             row, start, length, ids, total = [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                tokens = np.array([*encode(text or ""), end_id], dtype="<u4")
-                for at in range(0, len(tokens), capacity):
+                tokens = np.array(encode(text or "") + tail, dtype=f"<u{id_bytes}") + shift
+                for at in range(0, max(len(tokens), 1), capacity):
                     piece = tokens[at:at + capacity]
                     row.append(i)
                     start.append(at)
@@ -138,14 +139,16 @@ def _cut(tokenizer: str, end_id: int, capacity: int):
     return run
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int | None = 1,
+                 id_bytes: int = 4, shift: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, length, ids, doc_tokens): every text's token ids and `end_id`, cut at multiples of `capacity`.
 
-    `ids` holds little-endian unsigned 32-bit numbers. A null or empty text is
-    the single id `end_id`. Repeated rows are tokenised as often as they occur.
+    `ids` holds little-endian unsigned numbers of `id_bytes` bytes, raised by
+    `shift`. A null or empty text is the single id `end_id`, or one piece of
+    length 0 where that is None. Repeated rows are tokenised as often as they
+    occur.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_cut(tokenizer, end_id, capacity),
+    return rows.mapInArrow(_cut(tokenizer, capacity, end_id, id_bytes, shift),
                            f"id {id_type}, start long, length long, ids binary, doc_tokens long")

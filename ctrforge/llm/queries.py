@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrforge.llm import block_naming, jaccard_join, language_mixture, mixing, packing, quality_ranking
+from ctrforge.llm import block_naming, jaccard_join, language_mixture, mixing, packing, quality_ranking, secrets
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -67,3 +67,14 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality_ranking.quality_scores(docs, model).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, by fixed patterns and by Markov models."""
+    docs = documents(spark, folder)
+    ratio = secrets.fit_letter_pairs(secrets.labelled_tokens(docs))
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+    fixed = F.filter("spans", lambda span: span["kind"] < secrets.KINDS.index("random"))
+    return secrets.find_secrets(docs, ratio).select(
+        F.col("id").alias("doc_id"), count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secrets.span_text(fixed), 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"))

@@ -53,3 +53,9 @@ def sample_per_label(rows: DataFrame, label: str, key: Column, most: int,
     for value, total in totals.items():
         chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < most / total))
     return rows.where(chosen)
+
+
+def row_keys(id_col: str, text_col: str) -> list[Column]:
+    """Two columns that tell rows apart even where ids repeat or are null."""
+    return [F.xxhash64(F.col(id_col)).alias("id_key"),
+            F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key")]
