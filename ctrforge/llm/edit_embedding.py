@@ -112,7 +112,7 @@ def fingerprint(texts: pd.Series) -> pd.Series:
     """Column form of `fingerprints`."""
     array = pa.array(texts, pa.string(), from_pandas=True)
     sizes = np.cumsum([len(text or "") for text in array.to_pylist()])
-    cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 4 * STEP_BYTES), side="right"))
+    cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 8 * STEP_BYTES), side="right"))
     edges = np.unique([0, *cuts, len(array)])
     return pd.Series([one for lo, hi in zip(edges[:-1], edges[1:]) for one in fingerprints(array[lo:hi])], dtype=object)
 

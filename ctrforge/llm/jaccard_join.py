@@ -21,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ctrforge.llm.components import components
@@ -31,8 +31,12 @@ from ctrforge.sources.store import stage
 
 #: Upper over lower end of a band of set sizes.
 BAND_RATIO = 1.25
-#: Signatures of fewer elements are left out where a set has enough others.
-LIGHT = 4
+#: Groups made beyond those needed, as a share of them.
+SPARE_GROUPS = 0.1
+#: Documents from which frequent shingles are counted, and the share of them that makes one frequent.
+FREQUENT_SAMPLE, FREQUENT_SHARE = 5000, 0.001
+#: Signatures that one task packs, and that one part of their domain holds, about.
+PART_SIGNATURES = 1 << 20
 #: Set elements per block of sets that one task compares with another block.
 BLOCK_ELEMENTS = 1 << 20
 
@@ -67,7 +71,7 @@ def _layout(band: int, percent: int) -> tuple[int, int, np.ndarray]:
     if differ == 0:
         return 0, 0, np.empty(0, dtype=np.uint64)
     needed = differ // 2 + 1
-    groups = needed + differ // 20
+    groups = needed + int(needed * SPARE_GROUPS)
     return needed, groups, np.array([(i << 64) // (3 * groups) for i in range(1, 3 * groups)], dtype=np.uint64)
 
 
@@ -82,28 +86,36 @@ def _bands(size: int, percent: int) -> tuple[int, ...]:
     return tuple(joined)
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
+def signatures(elements: np.ndarray, percent: int, frequent: np.ndarray = np.empty(0, dtype=np.uint64)) -> np.ndarray:
     """PartEnum signatures of one sorted set of 64-bit hashes; none for an empty set.
 
     Two different sets with 100 * intersection >= percent * union share one at
-    least. Signatures with few elements are dropped only from sets that keep
-    every signature of enough groups, which preserves the guarantee.
+    least. Elements in `frequent` (sorted) do not count towards a signature's
+    weight. Each set leaves out signatures lighter than `least`, the largest
+    weight that every signature of enough groups reaches. Of two linked sets, the
+    one with the larger `least` has an equal signature in one of those groups,
+    and the other set emits it too.
     """
     if len(elements) == 0:
         return np.empty(0, dtype=np.uint64)
     running = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(elements ^ _B), dtype=np.uint64)])
+    rare = np.ones(len(elements), dtype=np.int64)
+    if len(frequent):
+        rare -= frequent[np.minimum(np.searchsorted(frequent, elements), len(frequent) - 1)] == elements
+    weight = np.concatenate([[0], np.cumsum(rare)])
     found = []
     for band in _bands(len(elements), percent):
         needed, groups, bounds = _layout(band, percent)
         if not groups:
             continue
         cuts = np.concatenate([[0], np.searchsorted(elements, bounds), [len(elements)]])
-        count = np.diff(cuts).reshape(groups, 3)
+        count = np.diff(weight[cuts]).reshape(groups, 3)
         part = np.diff(running[cuts]).reshape(groups, 3) * np.array([_A, _B, _C])
         tag = mix(np.uint64(band * 1_000_003) + np.arange(groups * 3, dtype=np.uint64)).reshape(groups, 3)
         pairs = mix(part + np.roll(part, 1, axis=1) + tag)
-        heavy = count + np.roll(count, 1, axis=1) >= LIGHT
-        found.append(pairs[heavy] if heavy.all(axis=1).sum() >= needed else pairs.ravel())
+        covered = count + np.roll(count, 1, axis=1)
+        least = np.sort(covered.min(axis=1))[groups - needed]
+        found.append(pairs[covered >= least])
     return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
 
 
@@ -119,113 +131,165 @@ def _set_names(words: int):
             values, offsets = shingle_sets(batch.column("text"), words)
             keys, sizes = _set_keys(values, offsets), np.diff(offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
+                [*(batch.column(c) for c in ("id", "id_key", "text_key")), pa.array(sizes, pa.int64()),
                  pa.array(keys.view(np.int64), pa.int64(), mask=sizes == 0)],
-                ["id", "text_key", "n_shingles", "node"])
+                ["id", "id_key", "text_key", "n_shingles", "node"])
     return run
 
 
-def _signature_rows(words: int, percent: int):
-    """(signature, node) rows of a batch.
+def _packed(node: np.ndarray, signature: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row per part that holds signatures: their upper 48 bits, and whose they are.
 
-    Where several sets of the batch share a signature, they meet under a
-    signature of their own and only the smallest goes on under the shared one,
-    so a group of near copies adds one row per batch to it.
+    Sets that share a signature here meet under a signature of their own, and
+    only the smallest goes on under the shared one, so a group of near copies
+    adds one entry per batch to it.
     """
+    order = np.lexsort((node, signature))
+    node, signature = node[order], signature[order]
+    first = np.ones(len(signature), dtype=bool)
+    first[1:] = signature[1:] != signature[:-1]
+    shared = ~first
+    shared[:-1] |= ~first[1:]
+    own = mix(signature[shared] ^ np.uint64(int(node.min()) & (2 ** 64 - 1)))
+    node, signature = np.concatenate([node[first], node[shared]]), np.concatenate([signature[first], own])
+    part = (signature % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.concatenate([[True], np.diff(part[order]) != 0, [True]]))
+    rows = []
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        chosen = order[lo:hi]
+        nodes, owner = np.unique(node[chosen], return_inverse=True)
+        upper = signature[chosen].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]
+        rows.append({"part": int(part[chosen[0]]), "signatures": upper.tobytes(),
+                     "owners": owner.astype("<u2").tobytes(), "nodes": nodes.astype("<i8").tobytes()})
+    return pa.RecordBatch.from_pylist(rows, schema=pa.schema(
+        [("part", pa.int64()), ("signatures", pa.binary()), ("owners", pa.binary()), ("nodes", pa.binary())]))
+
+
+def _signature_blocks(words: int, percent: int, parts: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, total = {}, 0
+
+        def packed() -> pa.RecordBatch:
+            node = np.array(list(found), dtype=np.uint64).view(np.int64)
+            return _packed(np.repeat(node, [len(x) for x in found.values()]), np.concatenate(list(found.values())), parts)
         for batch in text_steps(batches, "text"):
             values, offsets = shingle_sets(batch.column("text"), words)
-            keys = _set_keys(values, offsets).tolist()
-            sets = {key: values[lo:hi] for key, lo, hi in zip(keys, offsets[:-1], offsets[1:]) if hi > lo}
-            found = [signatures(elements, percent) for elements in sets.values()]
-            if not found:
-                continue
-            node = np.repeat(np.array(list(sets), dtype=np.uint64).view(np.int64), [len(x) for x in found])
-            signature = np.concatenate(found)
-            order = np.lexsort((node, signature))
-            node, signature = node[order], signature[order]
-            first = np.ones(len(signature), dtype=bool)
-            first[1:] = signature[1:] != signature[:-1]
-            shared = ~first
-            shared[:-1] |= ~first[1:]
-            own = mix(signature[shared] ^ np.uint64(int(node.min()) & (2 ** 64 - 1)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([signature[first], own]).view(np.int64)),
-                 pa.array(np.concatenate([node[first], node[shared]]))], ["signature", "node"])
+            for key, lo, hi in zip(_set_keys(values, offsets).tolist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+                if hi > lo and key not in found:
+                    found[key] = signatures(values[lo:hi], percent, frequent)
+                    total += len(found[key])
+                    if total >= PART_SIGNATURES or len(found) == 1 << 16:
+                        yield packed()
+                        found, total = {}, 0
+        if total:
+            yield packed()
     return run
 
 
-def _set_rows(words: int):
+def _candidates(table: pa.Table) -> pa.Table:
+    """Pairs (a, b) of each set and the smallest one with an equal signature, in one part."""
+    signature, node = [], []
+    for upper, owner, nodes in zip(*(table[c].to_pylist() for c in ("signatures", "owners", "nodes"))):
+        whole = np.zeros((len(upper) // 6, 8), dtype=np.uint8)
+        whole[:, 2:] = np.frombuffer(upper, dtype=np.uint8).reshape(-1, 6)
+        signature.append(whole.view("<u8").ravel())
+        node.append(np.frombuffer(nodes, dtype="<i8")[np.frombuffer(owner, dtype="<u2")])
+    signature, node = np.concatenate(signature), np.concatenate(node)
+    order = np.lexsort((node, signature))
+    signature, node = signature[order], node[order]
+    starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+    smallest = np.repeat(node[starts], np.diff(np.append(starts, len(node))))
+    pairs = np.unique(np.stack([node, smallest], axis=1)[node != smallest], axis=0)
+    return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+
+def _shingle_rows(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches, "text"):
-            values, offsets = shingle_sets(batch.column("text"), words)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("cluster"), batch.column("node"),
-                 pa.array([values[lo:hi].tobytes() for lo, hi in zip(offsets[:-1], offsets[1:])], pa.binary())],
-                ["cluster", "node", "elements"])
+            values, _ = shingle_sets(batch.column("text"), words)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], names=["shingle"])
     return run
 
 
+def _frequent_shingles(rows: DataFrame, total: int, words: int) -> np.ndarray:
+    """Shingles of passages that many texts share, from a bounded sample; any answer keeps the join exact."""
+    draw = F.pmod(F.xxhash64("text_key"), F.lit(1 << 30)) / float(1 << 30)
+    found = (rows.where(draw < FREQUENT_SAMPLE / max(total, 1)).select("text")
+             .mapInArrow(_shingle_rows(words), "shingle long").groupBy("shingle").count()
+             .where(F.col("count") > max(2, FREQUENT_SHARE * min(total, FREQUENT_SAMPLE))).select("shingle").toPandas())
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
 def _forest(nodes: list[int], side: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what all links among `nodes` connect; only across sides if there are two."""
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
-    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    sizes = np.diff(offsets)
-    label, links = np.arange(len(nodes)), []
-    sides = np.array(side)
-    across = sides.min() != sides.max()
-    marked = np.zeros(int(ids.max()) + 1, dtype=np.int64)
-    for i in range(len(nodes)):
-        if across and sides[i]:
-            continue
-        other = (label != label[i]) & (sizes * 100 >= sizes[i] * percent) & (sizes[i] * 100 >= sizes * percent)
-        other &= (sides == 1) if across else (np.arange(len(nodes)) > i)
-        if not other.any():
-            continue
-        own = ids[offsets[i]:offsets[i + 1]]
-        marked[own] = 1
-        common = np.add.reduceat(marked[ids], offsets[:-1])
-        marked[own] = 0
-        for j in np.flatnonzero(other & (100 * common >= percent * (sizes[i] + sizes - common))):
-            if label[i] != label[j]:
-                links.append((nodes[i], nodes[j]))
+    """Links that connect what all links among `nodes` connect; only across sides if there are two.
+
+    Sets are ordered by size, so possible partners are neighbours. Each set has
+    4096 bits, the parity of its elements in as many parts of the hash domain.
+    They cannot differ in more places than the sets do, which rules out most
+    pairs; the rest are compared element by element.
+    """
+    order = sorted(range(len(nodes)), key=lambda i: len(sets[i]))
+    sizes = np.array([len(sets[i]) for i in order])
+    parity = np.stack([np.packbits(np.bincount((sets[i] >> np.uint64(52)).astype(np.int64), minlength=4096)
+                                   .astype(np.uint8) & 1).view(np.uint64) for i in order])
+    sides = np.array(side)[order]
+    across = sides[0] != sides[-1] or len(np.unique(sides)) > 1
+    label, links = np.arange(len(order)), []
+    for i in range(len(order)):
+        end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right"))
+        near = np.arange(i + 1, end)
+        near = near[(label[near] != label[i]) & ((sides[near] != sides[i]) if across else True)]
+        differ = np.bitwise_count(parity[near] ^ parity[i]).sum(axis=1, dtype=np.int64)
+        near = near[differ * (100 + percent) <= (sizes[near] + sizes[i]) * (100 - percent)]
+        own = sets[order[i]]
+        for j in near.tolist():
+            if label[i] == label[j]:
+                continue
+            other = sets[order[j]]
+            common = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum())
+            if 100 * common >= percent * (len(own) + len(other) - common):
+                links.append((nodes[order[i]], nodes[order[j]]))
                 label[label == label[j]] = label[i]
     return links
 
 
-def _compare(percent: int):
+def _compare(words: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by([("cluster", "ascending"), ("node", "ascending")])
-        cluster = table["cluster"].to_numpy()
+        table = table.sort_by([("cluster", "ascending"), ("node", "ascending")]).combine_chunks()
+        cluster, node = table["cluster"].to_numpy(), table["node"].to_numpy()
+        once = np.concatenate([[True], (node[1:] != node[:-1]) | (cluster[1:] != cluster[:-1])])
+        table, cluster, node = table.filter(pa.array(once)).combine_chunks(), cluster[once], node[once].tolist()
+        values, offsets = shingle_sets(pa.concat_arrays(table["text"].chunks), words)
+        sets, side = np.split(values, offsets[1:-1]), table["side"].to_pylist()
         starts = np.flatnonzero(np.concatenate([[True], cluster[1:] != cluster[:-1]])).tolist() + [len(cluster)]
-        nodes, side = table["node"].to_pylist(), table["side"].to_pylist()
-        sets = [np.frombuffer(x, dtype=np.uint64) for x in table["elements"].to_pylist()]
-        links = [link for lo, hi in zip(starts[:-1], starts[1:])
-                 for link in _forest(nodes[lo:hi], side[lo:hi], sets[lo:hi], percent)]
+        links = [link for lo, hi in zip(starts[:-1], starts[1:]) if hi - lo > 1
+                 for link in _forest(node[lo:hi], side[lo:hi], sets[lo:hi], percent)]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
     return run
 
 
-def _true_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among the sets (cluster, node, size, elements) of each cluster.
+def _true_links(rows: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) among the sets (cluster, node, size, id_key, text_key) of each cluster.
 
     Clusters are packed into groups of about BLOCK_ELEMENTS; larger clusters are
-    cut into blocks, and each pair of blocks is a group of its own.
+    cut into blocks, and each pair of blocks is a group of its own. The texts of
+    a group are fetched from `rows`.
     """
     sizes = stage(sets.groupBy("cluster").agg(F.sum("size").alias("total")))
     bins = int((sizes.agg(F.sum("total")).first()[0] or 0) // BLOCK_ELEMENTS) + 1
-    blocks = F.ceil(F.col("total") / BLOCK_ELEMENTS).cast("int")
-    dealt = (sets.join(sizes, "cluster")
-             .withColumn("blocks", blocks)
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("cluster", "node", "elements",
-                     F.when(F.col("blocks") > 1, F.col("cluster"))
-                     .otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins))).alias("bin"),
-                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     (F.col("own") > F.col("other")).cast("int").alias("side"), "blocks"))
-    return dealt.groupBy("bin", "blocks", "low", "high").applyInArrow(_compare(percent), "a long, b long")
+    places = (sets.join(sizes, "cluster")
+              .withColumn("blocks", F.ceil(F.col("total") / BLOCK_ELEMENTS).cast("int"))
+              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("bin", F.when(F.col("blocks") > 1, F.col("cluster"))
+                          .otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins))))
+              .select("id_key", "text_key", "cluster", "node", "blocks", "own", "bin"))
+    return (rows.select("id_key", "text_key", "text").join(places, ["id_key", "text_key"])
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("cluster", "node", "text", "bin", "blocks", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"))
+            .groupBy("bin", "blocks", "low", "high").applyInArrow(_compare(words, percent), "a long, b long"))
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -240,27 +304,26 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     get the smallest id of their component, null if it has none. `class` names
     the component, null for a row without shingles, and `text_key` hashes the text.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    rows = docs.select(F.col(id_col).alias("id"), *row_keys(id_col, text_col),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    named = stage(rows.mapInArrow(_set_names(shingle_words), f"id {id_type}, text_key long, n_shingles long, node long"))
-
-    by_signature = (rows.select("text").mapInArrow(_signature_rows(shingle_words, percent), "signature long, node long")
-                    .select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("signature")).alias("b"))
-                    .where("a != b").distinct())
-    clusters = stage(components(by_signature).select("node", F.col("component").alias("cluster")))
+    named = stage(rows.select("id", "id_key", "text_key", "text").mapInArrow(
+        _set_names(shingle_words), f"id {id_type}, id_key long, text_key long, n_shingles long, node long"))
+
+    total, elements = named.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    frequent = _frequent_shingles(rows, total, shingle_words)
+    parts = int(elements * 3.7 * (100 - percent) / percent / PART_SIGNATURES) + 1
+    candidates = (rows.select("text")
+                  .mapInArrow(_signature_blocks(shingle_words, percent, parts, frequent),
+                              "part long, signatures binary, owners binary, nodes binary")
+                  .groupBy("part").applyInArrow(_candidates, "a long, b long"))
+    clusters = stage(components(candidates).select("node", F.col("component").alias("cluster")))
 
     nodes = (named.where("node is not null").groupBy("node")
-             .agg(F.min(F.struct("id", "text_key")).alias("one"), F.min("id").alias("low"),
+             .agg(F.min(F.struct("id_key", "text_key")).alias("one"), F.min("id").alias("low"),
                   F.first("n_shingles").alias("size"), F.count("*").alias("copies")))
-    wanted = (nodes.join(clusters, "node")
-              .select("node", "cluster", "size", F.col("one.id").alias("id"), F.col("one.text_key").alias("text_key")))
-    sets = (rows.alias("r").join(wanted.alias("w"), F.col("r.text_key").eqNullSafe(F.col("w.text_key"))
-                                 & F.col("r.id").eqNullSafe(F.col("w.id")))
-            .select("w.cluster", "w.node", "r.text")
-            .mapInArrow(_set_rows(shingle_words), "cluster long, node long, elements binary"))
-    sets = stage(sets.dropDuplicates(["node"]).withColumn("size", F.length("elements") / 8))
-    linked = components(_true_links(sets, percent))
+    sets = nodes.join(clusters, "node").select("node", "cluster", "size", "one.*")
+    linked = components(_true_links(rows, sets, shingle_words, percent))
 
     joined = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = joined.groupBy("component").agg(F.min("low").alias("component_id"), F.sum("copies").alias("members"))

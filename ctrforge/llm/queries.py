@@ -21,8 +21,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents linked by a Jaccard index of 0.9 on three-word shingles."""
-    found = jaccard_join.jaccard_components(documents(spark, folder))
-    return found.withColumnRenamed("id", "doc_id")
+    return jaccard_join.jaccard_components(documents(spark, folder), shingle_words=3, percent=90).select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

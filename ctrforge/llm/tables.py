@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes that one vectorised step works on, so that its arrays stay small.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 
 
 def text_steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
