@@ -8,6 +8,8 @@ around a cycle); each round's tables are staged to cut the lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,12 @@ def parent_links(category_info: DataFrame) -> DataFrame:
         .select("node_seq", "ancestor_seq").distinct()
 
 
-def ancestor_closure(category_info: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def ancestor_closure(category_info: DataFrame) -> DataFrame:
     """(node_seq, ancestor_seq, distance) for every ancestor reachable in one or more links."""
     links = store.stage(parent_links(category_info))
     closure = store.stage(links.withColumn("distance", F.lit(1)))
     frontier = closure
-    for depth in range(2, max_rounds + 2):
+    for depth in count(2):
         step = (frontier.select("node_seq", F.col("ancestor_seq").alias("_mid"))
                 .join(links.withColumnRenamed("node_seq", "_mid"), "_mid", "inner")
                 .select("node_seq", "ancestor_seq").distinct())

@@ -69,14 +69,16 @@ def with_uniform_key(df: DataFrame, seed: int, salt: str, content: list[str],
 
 
 def add_random_key(df: DataFrame, seed: int, name: str = "random_sample",
-                   salt: str = "random_sample") -> DataFrame:
+                   salt: str = "random_sample", leave_out: tuple[str, ...] = ("batch_dttm",)) -> DataFrame:
     """Every row of ``df`` plus a uniform [0, 1) key from (seed, content, ordinal among copies).
 
-    Identical rows get different keys; the keys do not depend on partitioning.
+    Identical rows get different keys; the keys do not depend on partitioning,
+    nor on the columns in ``leave_out``, such as the time of the run.
     """
     content = [c for c in df.columns if c != name]
     rows = expand_copies(count_copies(df.select(*content)))
-    return with_uniform_key(rows, seed, salt, content, name=name).drop("ordinal")
+    keyed = [c for c in content if c not in leave_out]
+    return with_uniform_key(rows, seed, salt, keyed, name=name).drop("ordinal")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, content: list[str],

@@ -22,6 +22,8 @@ from ctrforge.sources.tables import read_raw_log
 
 LABELLED_PARTITIONS = ["stats_dttm", "stats_hh"]
 CONTENT = L.LABELLED_OUTPUT
+#: What sampling keys depend on: reruns at another batch time draw the same rows.
+KEYED = [column for column in CONTENT if column != "batch_dttm"]
 
 
 def labelled_rows(log: DataFrame, batch_dttm: datetime, hours: list[datetime] | None = None,
@@ -50,9 +52,9 @@ def labelled_rows(log: DataFrame, batch_dttm: datetime, hours: list[datetime] |
         copies = store.stage(L.apply_budget(copies, active, max_rows))
     rows = expand_copies(copies, max_copies=largest)
     if sample_size is not None and peak > sample_size:
-        rows = take_per_group(rows, ["hour"], sample_size, seed, CONTENT, salt="hourly_sample")
+        rows = take_per_group(rows, ["hour"], sample_size, seed, KEYED, salt="hourly_sample")
     if random_key:
-        rows = with_uniform_key(rows, seed, "random_sample", CONTENT, name="random_sample")
+        rows = with_uniform_key(rows, seed, "random_sample", KEYED, name="random_sample")
         return rows.select(*LABELLED_COLUMNS)
     return rows.select(*CONTENT)
 

@@ -134,11 +134,11 @@ def approx_daily_reach(spark: SparkSession, root: str, lg_k: int = REACH_SKETCH_
     A mergeable HLL sketch per group: partial sketches are built in every
     task and merged after the shuffle, so memory per group is fixed however
     many cookies an inventory reaches. Small groups are counted exactly by
-    the sketch's list mode.
+    the sketch's list mode. Sketches skip empty strings, hence the prefix.
     """
     views = L.valid_views(_log(spark, root), require_inventory=True)
     grouped = views.groupBy(TM.local_day_number("created_date").alias("stats_dttm"), "inventory_id")
-    return grouped.agg(F.hll_sketch_estimate(F.hll_sketch_agg("auid", lg_k)).cast("double").alias("users"))
+    return grouped.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col("auid")), lg_k)).cast("double").alias("users"))
 
 
 def adver_media_key(spark: SparkSession, root: str) -> DataFrame:

@@ -163,28 +163,26 @@ def training_label_balance(spark: SparkSession, root: str) -> DataFrame:
     return label_balance(backfill_training_sets(spark, root))
 
 
-def train_and_score(training: DataFrame, holdout_from: int, model_path: str) -> DataFrame:
-    """Fit on rows before ``holdout_from`` (a yyyyMMdd day), store the model, score the rest.
+def train_and_score(training: DataFrame, held_out_days: tuple[int, ...], model_path: str) -> DataFrame:
+    """Fit on rows before the first held-out day (yyyyMMdd), store the model, score the held-out days.
 
     Rows are numbered once after staging, so ``row_id`` is stable for the run.
     """
     from ctrforge.operators import model as MD
     numbered = store.stage(training.withColumn("row_id", F.monotonically_increasing_id()))
-    fitted = MD.fit_ctr_model(numbered.where(F.col("stats_dttm") < holdout_from))
+    fitted = MD.fit_ctr_model(numbered.where(F.col("stats_dttm") < min(held_out_days)))
     fitted.write().overwrite().save(model_path)
-    held_out = numbered.where(F.col("stats_dttm") >= holdout_from)
+    held_out = numbered.where(F.col("stats_dttm").isin(*held_out_days))
     return MD.score(fitted, held_out, ["row_id", "label"])
 
 
-def train_ctr_model(spark: SparkSession, root: str, holdout_days: int = 2) -> DataFrame:
-    """Train on every stored hour except the last ``holdout_days`` days, score those days."""
+def train_ctr_model(spark: SparkSession, root: str,
+                    held_out_days: tuple[int, ...] = (20260314, 20260315)) -> DataFrame:
+    """Train on every stored hour before ``held_out_days`` and score those days."""
     sets = backfill_training_sets(spark, root)
-    last = sets.agg(F.max("stats_dttm")).first()[0]
-    if last is None:
+    if sets.where(F.col("stats_dttm") < min(held_out_days)).isEmpty():
         return spark.createDataFrame([], "row_id bigint, label int, p_click double")
-    cutoff = TM.day_numbers(int(last), int(last))[0]
-    first_held = int((TM.parse_day_key(cutoff) - timedelta(days=holdout_days - 1)).strftime("%Y%m%d"))
-    return train_and_score(sets, first_held, D.output_path(spark, root, "ctr_model"))
+    return train_and_score(sets, held_out_days, D.output_path(spark, root, "ctr_model"))
 
 
 def vocabulary_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -78,3 +78,12 @@ def test_delay_quantiles_rank_error(spark, data_dir):
             hi = n - 1 - delays[::-1].index(value)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_a_later_delivery_adds_late_rows_to_a_stored_day(spark, scratch):
+    for name, hours in (("first", (1, 2, 3, 4, 5)), ("second", (6, 7))):
+        log_frame(spark, [log_row(at=utc(2026, 3, 10, h)) for h in hours]).write.parquet(f"{scratch}/{name}")
+    load = lambda name: M.ingest_log(spark, f"{scratch}/{name}", scratch + "/log", scratch + "/quarantine")
+    assert load("first").count() == 5
+    assert load("second").count() == 7
+    assert load("first").count() == 7
