@@ -18,7 +18,7 @@ from ctrforge.sources.store import stage
 
 def _hang_below(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """For links (a, b), rows (b, smallest seen by a) unless they are the same node."""
-    return (salted_lookup(links, smallest, "a", F.col("b"))
+    return (salted_lookup(links, smallest, "a", F.col("b"), salts=4)
             .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b"))
 
 
