@@ -20,7 +20,7 @@ partitions, so no row is lost or counted twice.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,8 +51,8 @@ def stream_glob(table_path: str) -> str:
     return table_path[:-1] + "[" + table_path[-1] + "]"
 
 
-def flag_late(batch: DataFrame, carried_max, allowance: timedelta = LATENESS) -> DataFrame:
-    """Add ``late`` to each row of a batch, given the largest timestamp of earlier batches."""
+def flag_late(batch: DataFrame, carried_max: int | None, allowance: timedelta = LATENESS) -> DataFrame:
+    """Add ``late`` to each row of a batch, given the largest timestamp of earlier batches in epoch microseconds."""
     blocked = batch.withColumn("_block", F.floor(F.col("_row") / BLOCK_ROWS))
     block_order = ["_mtime", "_file", "_block"]
     blocks = blocked.groupBy(*block_order).agg(F.max("created_date").alias("_block_max"))
@@ -61,13 +61,16 @@ def flag_late(batch: DataFrame, carried_max, allowance: timedelta = LATENESS) ->
     blocks = blocks.withColumn("_before_block", F.max("_block_max").over(before_block)).drop("_block_max")
     in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     rows = blocked.join(blocks, block_order, "inner").withColumn("_before_row", F.max("created_date").over(in_block))
-    carried = F.lit(carried_max).cast("timestamp") if carried_max is not None else F.lit(None).cast("timestamp")
+    carried = F.timestamp_micros(F.lit(carried_max).cast("long"))
     before = F.greatest(carried, F.col("_before_block"), F.col("_before_row"))
     late = F.coalesce(F.col("created_date") < before - F.expr(f"INTERVAL {int(allowance.total_seconds())} SECONDS"),
                       F.lit(False))
     return rows.withColumn("late", late).drop("_block", "_before_block", "_before_row")
 
 
+MAX_SEEN_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType())])
+
+
 class StreamState:
     """Per-batch tables under one folder: the running maximum and the batch outputs."""
 
@@ -78,11 +81,14 @@ class StreamState:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def carried_max(self, batch_id: int):
-        seen = store.read_stored(self.spark, self.path("max_seen"),
-                                 T.StructType([T.StructField("max_created", T.TimestampType()),
-                                               T.StructField("batch_id", T.LongType())]))
-        return seen.where(F.col("batch_id") < batch_id).agg(F.max("max_created")).first()[0]
+    def carried_max(self, batch_id: int) -> int | None:
+        """Largest timestamp before a batch, in epoch microseconds; every batch stores the one that it carries on."""
+        path = f"{self.path('max_seen')}/batch_id={batch_id - 1}"
+        return store.read_stored(self.spark, path, MAX_SEEN_SCHEMA).agg(F.max("max_micros")).first()[0]
+
+    def next_batch(self) -> int:
+        """The number that the next batch will have."""
+        return max((b[0] for b in store.stored_partitions(self.spark, self.path("max_seen"), ["batch_id"])), default=-1) + 1
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int, by: list[str] | None = None) -> None:
         """Overwrite this batch's partitions of table ``name`` (optionally also split by ``by``)."""
@@ -97,8 +103,8 @@ def _prepare_batch(state: StreamState, batch: DataFrame, batch_id: int) -> DataF
     """Flag late rows of a batch, record the new running maximum, return the non-late rows."""
     carried = state.carried_max(batch_id)
     flagged = store.stage(flag_late(batch, carried))
-    state.write_batch("max_seen", flagged.agg(F.greatest(F.max("created_date"), F.lit(carried).cast("timestamp"))
-                                               .alias("max_created")), batch_id)
+    state.write_batch("max_seen", flagged.agg(F.greatest(F.unix_micros(F.max("created_date")), F.lit(carried).cast("long"))
+                                               .alias("max_micros")), batch_id)
     return flagged.where(~F.col("late")).select(*RAW_LOG_COLUMNS)
 
 
@@ -163,82 +169,71 @@ def hour_id(ts) -> F.Column:
     return F.floor(F.unix_seconds(ts) / 3600).cast("long")
 
 
-def _hour_number(moment) -> int:
-    return int(moment.timestamp()) // 3600
-EMITTED_SCHEMA = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("batch_id", T.LongType())])
+def closed_through(max_micros: int | None) -> int | None:
+    """The last hour whose labels are final once a row of time ``max_micros`` was read.
+
+    Rows of that hour and of the next one would be late from then on.
+    """
+    if max_micros is None:
+        return None
+    return (max_micros // 1_000_000 - int(LATENESS.total_seconds())) // 3600 - 2
+
+
+def _pending_hours(state: StreamState, after: int | None, through: int | None = None) -> list[int]:
+    """Hours with stored rows after one hour and up to another, from the file listing alone."""
+    found = {p[0] for p in store.stored_partitions(state.spark, state.path("pending"), ["hour_id", "batch_id"])}
+    return sorted(h for h in found if (after is None or h > after) and (through is None or h <= through))
 
 
-def _labels_for_hours(state: StreamState, hours: list, batch_dttm, min_clicks: int) -> DataFrame:
-    """Labelled rows of closed hours, from the stored non-late rows of those hours and the next."""
-    needed = sorted({_hour_number(h) for h in hours} | {_hour_number(h) + 1 for h in hours})
-    # a partition filter: only the pending rows of the closing hours and the next are read
+def _labels_for_hours(state: StreamState, hours: list[int], batch_dttm, min_clicks: int) -> DataFrame:
+    """Labelled rows of some hours, from the stored rows of those hours and the next."""
+    needed = sorted({*hours, *(h + 1 for h in hours)})
+    # a partition filter: only the pending rows of these hours are read
     pending = state.read("pending", PENDING_SCHEMA).where(F.col("hour_id").isin(needed)).select(*RAW_LOG_COLUMNS)
-    copies = L.labelled_copies(pending, batch_dttm, hours, min_clicks)
+    moments = [datetime.fromtimestamp(h * 3600, tz=timezone.utc) for h in hours]
+    copies = L.labelled_copies(pending, batch_dttm, moments, min_clicks)
     return expand_copies(copies.select(*STREAM_LABEL_COLUMNS, "copies")).select(*STREAM_LABEL_COLUMNS)
 
 
-def _emit(state: StreamState, batch_id: int, closing: list, batch_dttm, min_clicks: int) -> None:
-    if not closing:
+def _forget_hours(state: StreamState, through: int | None) -> None:
+    """Empty the pending partitions of hours whose labels an earlier batch has stored."""
+    if through is None:
         return
-    labels = _labels_for_hours(state, closing, batch_dttm, min_clicks)
-    state.write_batch("labels", labels, batch_id)
-    emitted = state.spark.createDataFrame([(h,) for h in closing], "hour timestamp")
-    state.write_batch("emitted", emitted, batch_id)
+    by = ["hour_id", "batch_id"]
+    done = [p for p in store.stored_partitions(state.spark, state.path("pending"), by) if p[0] <= through]
+    store.clear_partitions(state.spark, state.path("pending"), PENDING_SCHEMA, by, done)
 
 
 def run_labelling_stream(spark: SparkSession, log_path: str, folder: str, min_clicks: int = L.MIN_CLICKS,
-                         files_per_trigger: int = 1, batch_dttm=None) -> StreamState:
-    """Stream the raw log; emit each hour's labelled views once the hour after it has closed.
-
-    Non-late valid views and clicks are kept per hour in a pending table. After
-    each batch, the hours H with H + 2h at or before the running maximum minus
-    the allowance are closed: later rows of H or H+1 would be late, so their
-    labels are final and are written once. When the input ends, ``flush``
-    closes the remaining hours.
+                         files_per_trigger: int = 1) -> StreamState:
+    """Stream the raw log; store each hour's labelled views once the hour after it has closed.
+
+    Non-late valid views and clicks are kept per hour in a pending table. The
+    largest timestamp read so far decides which hours are closed, so each batch
+    stores the labels of the hours that it closes, and a replayed batch closes
+    the same ones. Rows of hours closed by earlier batches leave the pending
+    table. A later run goes on with new files; ``current_labels`` adds the hours
+    that are still open.
     """
     state = StreamState(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        before = closed_through(state.carried_max(batch_id))
+        _forget_hours(state, before)
         rows = _prepare_batch(state, batch, batch_id)
         keep = L.valid_views(rows).unionByName(L.valid_clicks(rows))
         state.write_batch("pending", keep.withColumn("hour_id", hour_id(F.col("created_date"))), batch_id,
                           by=["hour_id"])
-        watermark = state.carried_max(batch_id + 1)
-        if watermark is None:
-            return
-        limit = watermark - LATENESS - timedelta(hours=2)
-        _emit(state, batch_id, _open_hours(state, batch_id, limit), batch_dttm or watermark, min_clicks)
+        now = closed_through(state.carried_max(batch_id + 1))
+        closing = [] if now is None else _pending_hours(state, before, now)
+        if closing:
+            # the stored columns do not include the batch time
+            state.write_batch("labels", _labels_for_hours(state, closing, None, min_clicks), batch_id)
 
     _run(read_log_stream(spark, stream_glob(log_path), files_per_trigger), handle, state.path("checkpoint"))
     return state
 
 
-def _open_hours(state: StreamState, batch_id: int, limit=None) -> list:
-    """Hours with pending rows, not yet emitted by an earlier batch, at or before ``limit``.
-
-    Pending hours come from the partition listing, not from reading rows.
-    """
-    from datetime import datetime, timezone
-    pending = {int(p[0]) for p in store.stored_partitions(state.spark, state.path("pending"), ["hour_id", "batch_id"])}
-    emitted = state.read("emitted", EMITTED_SCHEMA).where(F.col("batch_id") < batch_id).select("hour").collect()
-    done = {_hour_number(r["hour"] if r["hour"].tzinfo else r["hour"].replace(tzinfo=timezone.utc)) for r in emitted}
-    hours = sorted(pending - done)
-    if limit is not None:
-        hours = [h for h in hours if h <= _hour_number(limit)]
-    return [datetime.fromtimestamp(h * 3600, tz=timezone.utc) for h in hours]
-
-
-def flush(state: StreamState, min_clicks: int = L.MIN_CLICKS, batch_dttm=None) -> None:
-    """At the end of input, close every hour not yet emitted (as a final batch)."""
-    seen = state.read("max_seen", T.StructType([T.StructField("max_created", T.TimestampType()),
-                                                T.StructField("batch_id", T.LongType())]))
-    last = seen.agg(F.max("batch_id"), F.max("max_created")).first()
-    if last[0] is None:
-        return
-    final_id = int(last[0]) + 1
-    _emit(state, final_id, _open_hours(state, final_id), batch_dttm or last[1], min_clicks)
-
-
 LABEL_SCHEMA = T.StructType([
     T.StructField("log_dttm", T.TimestampType()), T.StructField("stats_dttm", T.IntegerType()),
     T.StructField("stats_hh", T.IntegerType()), T.StructField("stats_minute", T.IntegerType()),
@@ -248,5 +243,8 @@ LABEL_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType())])
 
 
-def emitted_labels(state: StreamState) -> DataFrame:
-    return state.read("labels", LABEL_SCHEMA).select(*STREAM_LABEL_COLUMNS)
+def current_labels(state: StreamState, min_clicks: int = L.MIN_CLICKS) -> DataFrame:
+    """Stored labels, and those of the open hours as if the input ended here; the latter are not stored."""
+    stored = state.read("labels", LABEL_SCHEMA).select(*STREAM_LABEL_COLUMNS)
+    still_open = _pending_hours(state, closed_through(state.carried_max(state.next_batch())))
+    return stored.unionByName(_labels_for_hours(state, still_open, None, min_clicks)) if still_open else stored

@@ -27,6 +27,5 @@ def stream_hourly_ctr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_views_stream(spark: SparkSession, root: str) -> DataFrame:
-    state = H.run_labelling_stream(spark, table_path(root, "ad_log"), D.output_path(spark, root, "stream_labelling"))
-    H.flush(state)
-    return H.emitted_labels(state)
+    state = H.run_labelling_stream(spark, table_path(root, "ad_log"), D.output_path(spark, root, "stream_labels"))
+    return H.current_labels(state)

@@ -1,6 +1,10 @@
+import os
+import time
 from collections import Counter
 from datetime import timedelta
 
+import pytest
+
 from ctrforge.plans import labelling as P
 from ctrforge.streaming import hourly as H
 
@@ -8,11 +12,11 @@ from helpers import log_frame, log_row, utc
 
 
 def write_files(spark, folder, chunks):
-    """One Parquet file per chunk, written in order (file order = stream order)."""
-    import os
-    import time
+    """One Parquet file per chunk, written in order (file order = stream order); None skips a number."""
     paths = []
     for i, rows in enumerate(chunks):
+        if rows is None:
+            continue
         path = f"{folder}/part-{i:03d}"
         log_frame(spark, rows).coalesce(1).write.parquet(path)
         files = [f for f in os.listdir(path) if f.endswith(".parquet")]
@@ -64,26 +68,50 @@ def test_counts_do_not_depend_on_batch_size(spark, scratch):
         many[(late_click_hour, "100")] == (6, 6)
 
 
-def test_stream_labels_match_batch_labels(spark, scratch):
-    rows = traffic()[:-3]
-    glob = write_files(spark, scratch, [rows[i:i + 5] for i in range(0, len(rows), 5)])
-    state = H.run_labelling_stream(spark, glob.replace("*.parquet", "*.parquet"), scratch + "/s", min_clicks=3)
-    H.flush(state, min_clicks=3)
-    got = Counter(tuple(r) for r in H.emitted_labels(state).collect())
+def stream_labels(spark, glob, folder):
+    state = H.run_labelling_stream(spark, glob, folder, min_clicks=3)
+    return Counter(tuple(r) for r in H.current_labels(state, min_clicks=3).collect()), state
+
+
+def batch_labels(spark, rows):
     batch = P.labelled_rows(log_frame(spark, rows), utc(2030, 1, 1), None, min_clicks=3, max_rows=None,
                             sample_size=None, random_key=False)
-    want = Counter(tuple(r) for r in batch.select(*H.STREAM_LABEL_COLUMNS).collect())
-    # views of the first three hours also match the next hour's click from the same address
-    assert got == want and sum(want.values()) == 42
+    return Counter(tuple(r) for r in batch.select(*H.STREAM_LABEL_COLUMNS).collect())
 
 
-def test_stream_labels_survive_a_restart(spark, scratch):
+def test_stream_labels_match_batch_labels(spark, scratch):
     rows = traffic()[:-3]
-    glob = write_files(spark, scratch, [rows[i:i + 6] for i in range(0, len(rows), 6)])
-    state = H.run_labelling_stream(spark, glob, scratch + "/s", min_clicks=3)
-    H.flush(state, min_clicks=3)
-    first = Counter(tuple(r) for r in H.emitted_labels(state).collect())
-    # a second start finds every batch committed, replays nothing and closes nothing new
-    again = H.run_labelling_stream(spark, glob, scratch + "/s", min_clicks=3)
-    H.flush(again, min_clicks=3)
-    assert Counter(tuple(r) for r in H.emitted_labels(again).collect()) == first and first
+    glob = write_files(spark, scratch, [rows[i:i + 12] for i in range(0, len(rows), 12)])
+    got, _ = stream_labels(spark, glob, scratch + "/s")
+    # views of the first three hours also match the next hour's click from the same address
+    assert got == batch_labels(spark, rows) and sum(got.values()) == 42
+    # a second start finds every batch committed and closes nothing new
+    assert stream_labels(spark, glob, scratch + "/s")[0] == got
+
+
+@pytest.fixture()
+def seoul(monkeypatch, spark):
+    """Run a test with the process and the session in another time zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    monkeypatch.setenv("TZ", "Asia/Seoul")
+    time.tzset()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_stream_goes_on_with_new_files(spark, scratch, seoul):
+    """Stopped inside an hour, extended by rows of that hour and of a week later, and started again."""
+    first = traffic()[:-3]
+    later = [log_row(kind, ip=f"1.1.1.{i}", at=utc(2024, 5, 8, 9, i)) for i in range(4) for kind in "VC"]
+    last = [log_row(kind, ip="1.1.1.9", at=utc(2024, 5, 8, 10, 1)) for kind in "VCCC"]
+    glob = write_files(spark, scratch, [first[:15], first[15:20]])
+    assert stream_labels(spark, glob, scratch + "/s")[0] == batch_labels(spark, first[:20])
+    write_files(spark, scratch, [None, None, first[20:], later, last])
+    got, state = stream_labels(spark, glob, scratch + "/s")
+    assert got == batch_labels(spark, first + later + last)
+    # the first day is closed; its rows have left the pending table
+    pending = state.read("pending", H.PENDING_SCHEMA)
+    assert pending.where("created_date < '2024-05-07'").count() == 0 and pending.count() == len(later + last)
