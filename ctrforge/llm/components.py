@@ -22,12 +22,17 @@ def _hang_below(links: DataFrame, smallest: DataFrame) -> DataFrame:
             .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b"))
 
 
-def _round(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang the larger neighbours of every node, and the node itself, below its smallest one."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     seen = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    large = _hang_below(both.where("b > a"), seen).union(seen.where("low < a")).distinct()
-    below = large.groupBy("a").agg(F.min("b").alias("low"))
-    return _hang_below(large, below).union(below).distinct()
+    return _hang_below(both.where("b > a"), seen).union(seen.where("low < a")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang every node's smaller neighbours, and the node itself, below the smallest; links lead from a down to b."""
+    below = links.groupBy("a").agg(F.min("b").alias("low"))
+    return _hang_below(links, below).union(below).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -44,6 +49,7 @@ def components(links: DataFrame) -> DataFrame:
         if now == total:
             break
         total = now
-        links = stage(_round(links))
+        # stored in between: one plan for both steps has several times the shuffles
+        links = stage(_small_star(stage(_large_star(links))))
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(links.select(F.col("b"), F.col("b")).distinct())

@@ -319,13 +319,14 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                   .groupBy("part").applyInArrow(_candidates, "a long, b long"))
     clusters = stage(components(candidates).select("node", F.col("component").alias("cluster")))
 
-    nodes = (named.where("node is not null").groupBy("node")
-             .agg(F.min(F.struct("id_key", "text_key")).alias("one"), F.min("id").alias("low"),
-                  F.first("n_shingles").alias("size"), F.count("*").alias("copies")))
-    sets = nodes.join(clusters, "node").select("node", "cluster", "size", "one.*")
+    nodes = stage(named.where("node is not null").groupBy("node")
+                  .agg(F.min(F.struct("id_key", "text_key")).alias("one"), F.min("id").alias("low"),
+                       F.first("n_shingles").alias("size"), F.count("*").alias("copies")))
+    sets = stage(nodes.join(clusters, "node").select("node", "cluster", "size", "one.*"))
     linked = components(_true_links(rows, sets, shingle_words, percent))
 
-    joined = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = stage(nodes.select("node", "low", "copies").join(linked, "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")))
     lowest = joined.groupBy("component").agg(F.min("low").alias("component_id"), F.sum("copies").alias("members"))
     shared = (joined.select("node", "component").join(lowest.where("members > 1"), "component")
               .select("node", "component", F.struct("component_id").alias("lowest")))
