@@ -39,8 +39,12 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it has."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it has.
+
+    Rows are gathered by partition first, so each one gets few files however many
+    tasks there are; adaptive execution splits the large ones.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -133,7 +137,8 @@ def replace_covered(df: DataFrame, path: str, partition_by: list[str],
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Rewrite the whole table at ``path`` with ``df`` (which must not read ``path``)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    gathered = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

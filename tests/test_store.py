@@ -35,3 +35,10 @@ def test_latest_id_compares_as_integers(spark):
     assert DM.latest_snapshot_id(df).first().latest_id == 2024010109
     assert DM.latest_snapshot_id(df.limit(0)).first().latest_id is None
     assert [r.stats_dttm for r in DM.keep_latest(df).collect()] == ["2024010109"]
+
+
+def test_partitioned_writes_make_few_files(spark, scratch):
+    rows = spark.range(3000, numPartitions=16).selectExpr("id", "cast(id % 3 as int) as part")
+    store.overwrite_partitions(rows, scratch + "/t", ["part"])
+    written = spark.read.parquet(scratch + "/t")
+    assert written.count() == 3000 and len(written.inputFiles()) == 3
