@@ -29,10 +29,6 @@ def busiest_hour_key(spark: SparkSession, root: str) -> str:
     return row["k"]
 
 
-def busiest_hour(spark: SparkSession, root: str) -> datetime:
-    return TM.parse_hour_key(busiest_hour_key(spark, root))
-
-
 def batch_time(spark: SparkSession, root: str) -> datetime:
     """End of the last hour present in the log, as the batch stamp of a run."""
     row = read_raw_log(spark, root).select(

@@ -111,14 +111,3 @@ def run_backfill(spark: SparkSession, source_root: str, target: str, first_day:
     """Label every listed hour of a day range in one plan; see ``run_labelling``."""
     return run_labelling(spark, source_root, target, backfill_hour_keys(first_day, last_day, from_hh),
                          **kwargs)
-
-
-def log_hours(log: DataFrame) -> DataFrame:
-    """Distinct UTC hours present in a raw log."""
-    return log.select(TM.utc_hour("created_date").alias("hour")).distinct()
-
-
-def all_hour_keys(spark: SparkSession, source_root: str) -> list[str]:
-    """Hour keys of every hour present in the raw log (a small driver-side list)."""
-    rows = log_hours(read_raw_log(spark, source_root)).select(TM.hour_key("hour").alias("k")).collect()
-    return sorted(r["k"] for r in rows)
