@@ -4,17 +4,60 @@ Alternating large-star and small-star steps (Kiveris et al., "Connected
 Components in MapReduce and Beyond") hang every node below the smallest node it
 can see until each component is one star. A step is a grouped minimum and a
 lookup; links never leave the executors, and only two totals per round reach
-the driver, to see whether a round changed anything.
+the driver, to see whether a round changed anything. Before the first step
+every task replaces its own links by stars, which leaves fewer links to shuffle
+and fewer rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ctrforge.llm.tables import salted_lookup
 from ctrforge.sources.store import stage
 
+#: Links that a task turns into stars at once.
+CHUNK_LINKS = 1 << 20
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what (a, b) connect: every node but the smallest of its component, and that one."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = np.split(at, 2)
+    low = np.arange(len(nodes))
+    while True:
+        before = low.copy()
+        np.minimum.at(low, before[left], before[right])
+        np.minimum.at(low, before[right], before[left])
+        while not np.array_equal(low, low[low]):
+            low = low[low]
+        if np.array_equal(low, before):
+            break
+    below = low != np.arange(len(nodes))
+    return nodes[below], nodes[low[below]]
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, count = [], 0
+
+    def joined() -> pa.RecordBatch:
+        table = pa.Table.from_batches(waiting)
+        ends = stars(table["a"].to_numpy(), table["b"].to_numpy())
+        return pa.RecordBatch.from_arrays([pa.array(x, table.schema.field("a").type) for x in ends], ["a", "b"])
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= CHUNK_LINKS:
+            yield joined()
+            waiting, count = [], 0
+    if count:
+        yield joined()
+
 
 def _hang_below(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """For links (a, b), rows (b, smallest seen by a) unless they are the same node."""
@@ -26,7 +69,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hang the larger neighbours of every node, and the node itself, below its smallest one."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     seen = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    return _hang_below(both.where("b > a"), seen).union(seen.where("low < a")).distinct()
+    return _hang_below(both.where("b > a"), seen).union(seen.where("low < a"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -41,8 +84,8 @@ def components(links: DataFrame) -> DataFrame:
     The component is its smallest node. Links from a node to itself are ignored;
     null ends too. An empty table gives an empty result.
     """
-    links = stage(links.toDF("a", "b").where("a != b")
-                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = links.toDF("a", "b").where("a != b")
+    links = stage(links.mapInArrow(_local_stars, links.schema).distinct())
     total = None
     while True:
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
@@ -51,5 +94,5 @@ def components(links: DataFrame) -> DataFrame:
         total = now
         # stored in between: one plan for both steps has several times the shuffles
         links = stage(_small_star(stage(_large_star(links))))
-    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return stars.union(links.select(F.col("b"), F.col("b")).distinct())
+    below = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return below.union(links.select(F.col("b"), F.col("b")).distinct())
