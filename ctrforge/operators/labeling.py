@@ -5,9 +5,9 @@ campaign and address in hour K or K-1. The plan never pairs raw views with raw
 clicks: clicks are first counted per (inventory, campaign, address, view hour),
 a table with one row per key, and views are joined to those counts. A hot key
 (a shared NAT address on a busy inventory) therefore costs one row on the click
-side, and adaptive execution splits its view side across tasks. Fan-out copies
-(k matching clicks give k rows) are carried as a ``copies`` count and expanded
-only at the end.
+side; its views are dealt over ``KEY_PARTS`` join keys by their time, and its
+count is repeated for each. Fan-out copies (k matching clicks give k rows) are
+carried as a ``copies`` count and expanded only at the end.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from ctrforge.schemas import NORMALISED_VIEW_COLUMNS
 
 KEY = ["inventory_id", "ad_campaign", "remote_ip"]
 
+#: Join keys over which the views of one key or inventory are dealt.
+KEY_PARTS = 16
+
 #: Default thresholds of the hourly labelling job.
 MIN_CLICKS = 5
 MAX_ROWS = 2_000_000
@@ -146,34 +149,54 @@ def scan_bounds(hours: list[datetime] | None) -> tuple[datetime | None, datetime
     return min(hours), max(hours) + timedelta(hours=2)
 
 
-def labelled_copies(log: DataFrame, batch_dttm: datetime, hours: list[datetime] | None = None,
-                    min_clicks: int = MIN_CLICKS, tz: str = TM.REPORT_TZ) -> DataFrame:
-    """Labelled views as distinct rows with copy counts, before budget and sample.
+def _for_each_part(table: DataFrame) -> DataFrame:
+    return table.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
 
-    Columns: the normalised view columns, ``hour`` (UTC), ``click_yn``,
-    ``view_copies`` (identical raw views), ``matched_clicks`` and ``copies``
-    (labelled rows the distinct row stands for: view copies times matching
-    clicks, or the view copies when unclicked).
 
-    The views are shuffled once, on the join key; grouping identical rows
-    afterwards reuses that partitioning.
+def matched_views(log: DataFrame, key_counts: DataFrame, active: DataFrame,
+                  hours: list[datetime] | None = None) -> DataFrame:
+    """Valid views of ``active`` (hour, inventory_id), with ``hour``, ``part`` and ``matched_clicks``.
+
+    ``part`` depends on the view's time alone, so identical views share it.
+    """
+    part = F.pmod(F.xxhash64("created_date"), F.lit(KEY_PARTS)).cast("int")
+    views = in_hours(with_hour(valid_views(log)), hours).withColumn("part", part)
+    wanted = _for_each_part(active.select("hour", "inventory_id"))
+    counts = _for_each_part(view_hour_counts(key_counts))
+    return (views.join(wanted, on=["hour", "inventory_id", "part"], how="left_semi")
+            .join(counts, on=[*KEY, "hour", "part"], how="left").fillna(0, subset=["matched_clicks"]))
+
+
+def labelled_views(log: DataFrame, batch_dttm: datetime | None = None, hours: list[datetime] | None = None,
+                   min_clicks: int = MIN_CLICKS, tz: str = TM.REPORT_TZ) -> DataFrame:
+    """One row per view of an active inventory, before budget and sample.
+
+    Columns: the normalised view columns, ``hour`` (UTC), ``part``,
+    ``click_yn``, ``view_copies`` (1), ``matched_clicks`` and ``copies``
+    (labelled rows the view stands for: its matching clicks, or 1 when
+    unclicked). Reports aggregate these rows directly, so only the columns they
+    use are read and shuffled.
     """
     # one scan and one aggregation of the clicks serve both the active
     # inventories and the per-key counts
     key_counts = click_key_counts(valid_clicks(log).select(*KEY, "created_date"))
-    active = in_hours(active_from_key_counts(key_counts, min_clicks), hours).select("hour", "inventory_id")
-    views = in_hours(with_hour(valid_views(log)), hours)
-    views = views.join(active, on=["hour", "inventory_id"], how="left_semi")
-    joined = views.join(view_hour_counts(key_counts), on=[*KEY, "hour"], how="left")
-    norm = joined.select(*normalised_columns(batch_dttm, tz), "hour",
-                         F.coalesce(F.col("matched_clicks"), F.lit(0)).alias("matched_clicks"))
-    grouped = norm.groupBy(*norm.columns).agg(F.count(F.lit(1)).alias("view_copies"))
+    active = in_hours(active_from_key_counts(key_counts, min_clicks), hours)
     k = F.col("matched_clicks")
-    return grouped.select(
-        *NORMALISED_VIEW_COLUMNS, "hour",
-        F.when(k > 0, 1).otherwise(0).cast("int").alias("click_yn"),
-        "view_copies", "matched_clicks",
-        (F.col("view_copies") * F.greatest(k, F.lit(1))).alias("copies"))
+    return matched_views(log, key_counts, active, hours).select(
+        *normalised_columns(batch_dttm, tz), "hour", "part", (k > 0).cast("int").alias("click_yn"),
+        F.lit(1).cast("long").alias("view_copies"), k, F.greatest(k, F.lit(1)).alias("copies"))
+
+
+def labelled_copies(log: DataFrame, batch_dttm: datetime, hours: list[datetime] | None = None,
+                    min_clicks: int = MIN_CLICKS, tz: str = TM.REPORT_TZ) -> DataFrame:
+    """``labelled_views`` as distinct rows, with ``view_copies`` and ``copies`` summed.
+
+    Grouping identical rows reuses the partitioning of the join before it.
+    """
+    rows = labelled_views(log, batch_dttm, hours, min_clicks, tz)
+    content = [*NORMALISED_VIEW_COLUMNS, "hour", "click_yn", "matched_clicks"]
+    return (rows.groupBy(*content, "part").agg(F.sum("view_copies").alias("view_copies"), F.sum("copies").alias("copies"))
+            .drop("part"))
 
 
 def inventory_rows(labelled: DataFrame) -> DataFrame:

@@ -32,21 +32,17 @@ def count_copies(df: DataFrame, cols: list[str] | None = None, name: str = "copi
 
 
 def expand_copies(df: DataFrame, copies: str = "copies", ordinal: str = "ordinal",
-                  chunk: int = COPY_CHUNK, max_copies: int | None = None) -> DataFrame:
+                  chunk: int = COPY_CHUNK) -> DataFrame:
     """One row per copy, numbered 1..copies, dropping the count column.
 
     Rows with at most ``chunk`` copies expand in place. Larger groups first
     expand into chunks that are hash-partitioned across tasks, so a single
-    group holding a large share of all rows is produced by many tasks. A
-    caller that knows the largest count (``max_copies``) lets the plan skip
-    that branch when no group needs it.
+    group holding a large share of all rows is produced by many tasks.
     """
     cols = [c for c in df.columns if c != copies]
     n = F.col(copies)
     small = (df.where(n <= chunk)
              .select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long"))).alias(ordinal)))
-    if max_copies is not None and max_copies <= chunk:
-        return small
     big = (df.where(n > chunk)
            .select(*cols, n.alias("_n"),
                    F.explode(F.sequence(F.lit(0).cast("long"),
@@ -114,7 +110,7 @@ def take_per_group(df: DataFrame, group: list[str], n: int, seed: int,
     cut = (hist.where((F.col("_before") < n) & (F.col("_before") + F.col("_cnt") >= n))
            .select(*group, F.col("_bucket").alias("_cut"), (F.lit(n) - F.col("_before")).alias("_need")))
     # groups without a cut row hold fewer than n rows and are kept whole
-    joined = keyed.join(F.broadcast(cut), on=group, how="left")
+    joined = keyed.join(cut, on=group, how="left")
     below = joined.where(F.col("_cut").isNull() | (F.col("_bucket") < F.col("_cut")))
     at = joined.where(F.col("_bucket") == F.col("_cut"))
     rank = F.row_number().over(Window.partitionBy(*group).orderBy("_key", *keys))

@@ -74,11 +74,8 @@ def inventory_row_budget(spark: SparkSession, root: str, min_clicks: int = L.MIN
     log = read_raw_log(spark, root)
     key_counts = L.click_key_counts(L.valid_clicks(log))
     ranked = L.rank_inventories(L.active_from_key_counts(key_counts, min_clicks))
-    views = L.with_hour(L.valid_views(log)).join(ranked.select("hour", "inventory_id"),
-                                                 ["hour", "inventory_id"], "left_semi")
-    matched = views.join(L.view_hour_counts(key_counts), [*L.KEY, "hour"], "left")
-    rows = matched.groupBy("hour", "inventory_id").agg(
-        F.sum(F.greatest(F.coalesce(F.col("matched_clicks"), F.lit(0)), F.lit(1))).alias("rows"))
+    rows = L.matched_views(log, key_counts, ranked).groupBy("hour", "inventory_id").agg(
+        F.sum(F.greatest("matched_clicks", F.lit(1))).alias("rows"))
     chosen = L.row_budget(ranked, rows, max_rows)
     return chosen.select("hour", "inventory_id", F.col("rank").cast("int").alias("rank"),
                          F.col("rows").cast("long").alias("rows"), "rows_before")
@@ -118,14 +115,22 @@ def click_delay_histogram(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("bucket", "pairs", (F.col("pairs") / total).alias("share"))
 
 
-def approx_click_delay_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90 and p99 click delay per report-zone day (mergeable sketches)."""
-    rows = S.expand_copies(_clicked_delays(spark, root)).withColumn(
-        "stats_dttm", TM.local_day_number("created_date"))
-    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
-    return rows.groupBy("stats_dttm").agg(F.count(F.lit(1)).alias("pairs"), q.alias("q")).select(
-        "stats_dttm", "pairs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
-        F.col("q")[2].alias("p99"))
+def approx_click_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """p50, p90 and p99 click delay per report-zone day: the smallest delay that covers the share.
+
+    Pairs are counted per day and delay first. Delays span three hours, so a
+    day has at most 10,800 counts to put in order.
+    """
+    counts = (_clicked_delays(spark, root).groupBy(TM.local_day_number("created_date").alias("stats_dttm"), "delay")
+              .agg(F.sum("copies").alias("copies")))
+    day = Window.partitionBy("stats_dttm")
+    counts = (counts.withColumn("reached", F.sum("copies").over(day.orderBy("delay")))
+              .withColumn("pairs", F.sum("copies").over(day)))
+
+    def quantile(percent: int):
+        return F.min(F.when(F.col("reached") * 100 >= F.col("pairs") * percent, F.col("delay"))).alias(f"p{percent}")
+
+    return counts.groupBy("stats_dttm", "pairs").agg(quantile(50), quantile(90), quantile(99))
 
 
 def orphan_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -150,11 +155,6 @@ def _labelled(spark: SparkSession, root: str, **kwargs):
     return P.labelled_rows(log, D.batch_time(spark, root), None, seed=D.SEED, **kwargs)
 
 
-def _unbudgeted_copies(spark: SparkSession, root: str, min_clicks: int = L.MIN_CLICKS) -> DataFrame:
-    log = read_raw_log(spark, root)
-    return L.labelled_copies(log, D.batch_time(spark, root), None, min_clicks)
-
-
 def label_clicked_views(spark: SparkSession, root: str) -> DataFrame:
     """Label every hour of the log and store it partitioned by day and hour."""
     return P.run_labelling(spark, root, D.output_path(spark, root, "labelled_log"), None,
@@ -170,7 +170,7 @@ def backfill_labelled_log(spark: SparkSession, root: str, from_hh: int = 0) -> D
 
 def daily_inventory_ctr(spark: SparkSession, root: str, min_clicks: int = L.MIN_CLICKS) -> DataFrame:
     """Which views were clicked: views, clicked views and fan-out rows per day and inventory."""
-    c = _unbudgeted_copies(spark, root, min_clicks)
+    c = L.labelled_views(read_raw_log(spark, root), min_clicks=min_clicks)
     out = c.groupBy("stats_dttm", "media_script_no").agg(
         F.sum("view_copies").alias("views"),
         F.sum(F.when(F.col("click_yn") == 1, F.col("view_copies")).otherwise(0)).alias("clicked_views"),
@@ -179,7 +179,7 @@ def daily_inventory_ctr(spark: SparkSession, root: str, min_clicks: int = L.MIN_
 
 
 def hourly_ctr_by_product_platform(spark: SparkSession, root: str) -> DataFrame:
-    c = _unbudgeted_copies(spark, root)
+    c = L.labelled_views(read_raw_log(spark, root))
     out = c.groupBy("stats_dttm", "stats_hh", "advrts_prdt_code", "pltfom_tp_code").agg(
         F.sum("copies").alias("rows"), F.sum(F.col("copies") * F.col("click_yn")).alias("clicks"))
     return out.withColumn("ctr", F.col("clicks") / F.col("rows"))
@@ -235,7 +235,7 @@ def budget_usage_by_hour(spark: SparkSession, root: str, min_clicks: int = L.MIN
     log = read_raw_log(spark, root)
     key_counts = L.click_key_counts(L.valid_clicks(log))
     ranked = L.rank_inventories(L.active_from_key_counts(key_counts, min_clicks))
-    rows = L.inventory_rows(L.labelled_copies(log, D.batch_time(spark, root), None, min_clicks))
+    rows = L.inventory_rows(L.labelled_views(log, min_clicks=min_clicks))
     both = ranked.join(rows, ["hour", "inventory_id"], "left").fillna(0, subset=["rows"])
     chosen = L.row_budget(ranked, rows, max_rows).select("hour", "inventory_id", F.lit(True).alias("taken"))
     flagged = both.join(chosen, ["hour", "inventory_id"], "left")

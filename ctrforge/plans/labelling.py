@@ -41,17 +41,12 @@ def labelled_rows(log: DataFrame, batch_dttm: datetime, hours: list[datetime] |
     # these tables more than once, and must not recompute the attribution.
     copies = store.stage(L.labelled_copies(log, batch_dttm, hours, min_clicks, tz)
                          .select(*CONTENT, "hour", "copies"))
-    # One small aggregate tells whether any hour can reach the budget or the
-    # sample size; when none can, those steps would keep every row.
-    stats = (copies.groupBy("hour").agg(F.sum("copies").alias("n"), F.max("copies").alias("m"))
-             .agg(F.max("n"), F.max("m")).first())
-    peak, largest = stats[0] or 0, stats[1] or 0
-    if max_rows is not None and peak >= max_rows:
+    if max_rows is not None:
         clicks = L.valid_clicks(log).select(*L.KEY, "created_date")
-        active = store.stage(L.in_hours(L.active_inventories(clicks, min_clicks), hours))
-        copies = store.stage(L.apply_budget(copies, active, max_rows))
-    rows = expand_copies(copies, max_copies=largest)
-    if sample_size is not None and peak > sample_size:
+        copies = L.apply_budget(copies, L.in_hours(L.active_inventories(clicks, min_clicks), hours), max_rows)
+        copies = store.stage(copies)
+    rows = expand_copies(copies)
+    if sample_size is not None:
         rows = take_per_group(rows, ["hour"], sample_size, seed, KEYED, salt="hourly_sample")
     if random_key:
         rows = with_uniform_key(rows, seed, "random_sample", KEYED, name="random_sample")

@@ -220,7 +220,7 @@ def ip_region_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def region_ctr(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows and click rate per region of the viewer's address."""
-    labelled = L.labelled_copies(_log(spark, root), D.batch_time(spark, root))
+    labelled = L.labelled_views(_log(spark, root))
     regions = _address_regions(spark, root).select("remote_ip", "region")
     joined = labelled.join(regions, "remote_ip", "left")
     out = joined.groupBy("region").agg(F.sum("copies").alias("rows"),
@@ -231,7 +231,7 @@ def region_ctr(spark: SparkSession, root: str) -> DataFrame:
 def category_media_ctr(spark: SparkSession, root: str) -> DataFrame:
     """Click rate by advertiser top category and media category."""
     src = Sources(spark, root)
-    labelled = L.labelled_copies(_log(spark, root), D.batch_time(spark, root))
+    labelled = L.labelled_views(_log(spark, root))
     media = DM.media_dimension(src.media_script, src.media_site, src.media_category,
                                src.category_info, src.placement).select("media_script_no", "media_cate_name")
     advertisers = DM.advertiser_snapshot_rows(src.advertiser_category, src.category_info).select(
