@@ -1,7 +1,10 @@
+import os
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from ctrforge.functions.time import local_day_number
+from ctrforge.plans import click_reports
 from ctrforge.plans import labelling as P
 from ctrforge.plans import training as TR
 
@@ -97,3 +100,16 @@ def test_weekday_quota_is_exact(spark, data_dir):
         eligible[date(d // 10000, d // 100 % 100, d % 100).isoweekday()] += n
     assert got == Counter({w: min(2, n) for w, n in eligible.items()})
     assert all("." in r.remote_ip or r.remote_ip == "" or r.remote_ip.isdigit() for r in out.collect())
+
+
+def test_delay_quantiles_are_the_smallest_delays_that_cover_the_share(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    pairs = click_reports.click_attribution(spark, root).where("click_yn = 1").select(
+        local_day_number("log_dttm").alias("day"),
+        (F.unix_seconds("click_dttm") - F.unix_seconds("log_dttm")).alias("delay")).collect()
+    found = click_reports.approx_click_delay_quantiles(spark, root).collect()
+    assert found and {r.stats_dttm for r in found} == {r.day for r in pairs}
+    for row in found:
+        delays = sorted(r.delay for r in pairs if r.day == row.stats_dttm)
+        assert row.pairs == len(delays)
+        assert [row.p50, row.p90, row.p99] == [delays[-(-len(delays) * p // 100) - 1] for p in (50, 90, 99)]

@@ -136,3 +136,19 @@ def test_attribution_pairs_count_repeats(spark):
     log = log_frame(spark, [v, v, c, c, c])
     out = L.attribute_clicks(L.valid_views(log), L.valid_clicks(log))
     assert out.where(F.col("click_yn") == 1).count() == 6
+
+
+def test_views_of_one_key_are_joined_in_several_tasks(spark):
+    start = utc(2024, 5, 1, 10)
+    log = log_frame(spark, [log_row("V", at=start + timedelta(seconds=s)) for s in range(600)]
+                    + [log_row("C", at=start + timedelta(minutes=m)) for m in range(5)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = L.labelled_views(log).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(rows) == 600 and {r.copies for r in rows} == {5}
+    assert len({r.task for r in rows}) > 1
