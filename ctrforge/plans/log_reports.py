@@ -11,7 +11,6 @@ from ctrforge.functions.hashing import md5_bucket
 from ctrforge.operators import dimensions as DM
 from ctrforge.operators import geo as G
 from ctrforge.operators import labeling as L
-from ctrforge.plans import defaults as D
 from ctrforge.schemas import RAW_LOG_COLUMNS
 from ctrforge.sources import store
 from ctrforge.sources.tables import Sources, read_raw_log
