@@ -58,7 +58,7 @@ def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slab_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the words in one slab; no word crosses a cut."""
+    """Starts and unmixed hashes of the words in one slab; no word crosses a cut."""
     inside = _IN_WORD[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -70,14 +70,13 @@ def _slab_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nda
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
     running = np.cumsum(_BYTE_CODE[data] * _UP[:len(data)], dtype=np.uint64)
     total = running[ends] - np.where(starts > 0, running[starts - 1], np.uint64(0))
-    return starts, mix(total * _DOWN[starts])
+    return starts, total * _DOWN[starts]
 
 
 def _slabs(data: np.ndarray, offsets: np.ndarray):
     """Ranges of at most SLAB_BYTES that end at a gap or a text's end.
 
-    A single word longer than a slab is cut into slab-sized words, in the same
-    way wherever it stands in a text.
+    Only a word longer than a slab goes on in the next one.
     """
     at = 0
     while at < len(data):
@@ -91,6 +90,21 @@ def _slabs(data: np.ndarray, offsets: np.ndarray):
         at = end
 
 
+def _join_pieces(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray,
+                 hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add the unmixed hashes of a long word's later pieces to its first one, whatever its length."""
+    later = np.flatnonzero((starts > 0) & _IN_WORD[data[starts - 1]])
+    later = later[offsets[np.searchsorted(offsets, starts[later])] != starts[later]]
+    if not len(later):
+        return starts, hashes
+    first = np.ones(len(starts), dtype=bool)
+    first[later] = False
+    heads = np.maximum.accumulate(np.where(first, np.arange(len(starts)), 0))[later]
+    steps = [pow(_BASE, distance, 1 << 64) for distance in (starts[later] - starts[heads]).tolist()]
+    np.add.at(hashes, heads, hashes[later] * np.array(steps, dtype=np.uint64))
+    return starts[first], hashes[first]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word in order, n + 1 offsets of the texts' words)."""
     data, offsets = utf8_view(texts)
@@ -100,7 +114,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found, values = _slab_hashes(data[lo:hi], np.unique(inner))
         starts.append(found + lo)
         hashes.append(values)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    places, values = _join_pieces(data, offsets, np.concatenate(starts), np.concatenate(hashes))
+    return mix(values), np.searchsorted(places, offsets)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
