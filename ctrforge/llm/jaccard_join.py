@@ -180,7 +180,8 @@ def _signature_blocks(words: int, percent: int, parts: int, frequent: np.ndarray
                     found[key] = signatures(values[lo:hi], percent, frequent)
                     total += len(found[key])
                     if total >= PART_SIGNATURES or len(found) == 1 << 16:
-                        yield packed()
+                        if total:
+                            yield packed()
                         found, total = {}, 0
         if total:
             yield packed()
