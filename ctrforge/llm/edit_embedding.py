@@ -32,6 +32,8 @@ from ctrforge.sources.store import stage
 SAMPLES = 32
 #: Walks left at which the rest is followed text by text.
 FEW = 24
+#: Fingerprints in one block of a large band, and in one group of small bands, about.
+BLOCK_PRINTS, BIN_PRINTS = 2048, 1 << 15
 _PERIOD = 4096
 _LETTERS = np.frombuffer((string.ascii_letters + string.digits + "+-").encode(), dtype=np.uint8)
 
@@ -133,26 +135,65 @@ def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series([_alike(a, b) for a, b in zip(one, other)], dtype=float)
 
 
+def _forest(ids: list[int], prints: list[str], least: float) -> list[tuple[int, int]]:
+    """Links that connect what all links of likeness `least` among different fingerprints connect."""
+    sizes = np.array([len(one) for one in prints])
+    letters = np.array([one.encode() for one in prints], dtype=f"S{sizes.max()}").view(np.uint8).reshape(len(prints), -1)
+    whole = np.concatenate([[0], np.cumsum(_WEIGHTS)])
+    label, links = np.arange(len(prints)), []
+    for i, size in enumerate(sizes.tolist()):
+        others = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
+        share = (letters[others, :size] == letters[i, :size]) @ _WEIGHTS[:size] / whole[np.maximum(sizes[others], size)]
+        for j in others[(share - 1 / 64) / (1 - 1 / 64) >= least].tolist():
+            if label[i] != label[j]:
+                links.append((ids[i], ids[j]))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def _compare(least: float):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("band")
+        band, ids, prints = (table[c].to_pylist() for c in ("band", "id", "fingerprint"))
+        cuts = [0, *(i for i in range(1, len(band)) if band[i] != band[i - 1]), len(band)]
+        links = {link for lo, hi in zip(cuts[:-1], cuts[1:]) if hi - lo > 1
+                 for link in _forest(ids[lo:hi], prints[lo:hi], least)}
+        kind = table["id"].type
+        return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
+    return run
+
+
 def near_copies(prints: DataFrame, least: float = 0.8, bands: int = 16, band_samples: int = 5) -> DataFrame:
     """(id, class_id) for every row of `prints` (id, fingerprint) that is near another one.
 
     A band is a random choice of samples from one doubling of the step number.
     Texts of about the same length share complete doublings; each text uses its
-    last two. The members of a band are checked against its smallest id only, so
-    a large group costs one check per member and band; classes are connected
-    components of the verified links.
+    last two. All members of a band are compared with each other, unless links
+    already connect them; large bands are cut into blocks, and each pair of
+    blocks is compared in a group of its own. Equal fingerprints count as one.
+    Classes are connected components of the verified links.
     """
     draw = np.random.default_rng(5)
     chosen = [sorted(draw.choice(SAMPLES, band_samples, replace=False).tolist()) for _ in range(bands)]
     prints = stage(prints.select("id", "fingerprint").where("id is not null and fingerprint is not null").distinct())
+    distinct = stage(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    equal = prints.join(distinct.withColumnRenamed("id", "low"), "fingerprint").where("id > low").select("id", "low")
+
     whole = F.expr(f"length(fingerprint) div {SAMPLES}")
     keys = [F.concat_ws(":", F.lit(band), F.col("_part"),
                         *(F.substring("fingerprint", F.col("_part") * SAMPLES + (i + 1), F.lit(1)) for i in picks))
             for band, picks in enumerate(chosen)]
-    parts = prints.withColumn("_part", F.explode(F.array(F.greatest(whole - 1, F.lit(0)), F.greatest(whole - 2, F.lit(0)))))
-    banded = parts.select("id", F.explode(F.array(*keys)).alias("band"))
-    lowest = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    pairs = banded.join(lowest, "band").where("id > low").select("id", "low").distinct()
-    other = prints.select(F.col("id").alias("low"), F.col("fingerprint").alias("other"))
-    links = pairs.join(prints, "id").join(other, "low").where(likeness("fingerprint", "other") >= least)
-    return components(links.select("id", "low")).toDF("id", "class_id")
+    last = F.array_distinct(F.array(F.greatest(whole - 1, F.lit(0)), F.greatest(whole - 2, F.lit(0))))
+    banded = distinct.withColumn("_part", F.explode(last)).select("id", F.explode(F.array(*keys)).alias("band")).distinct()
+    sizes = stage(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"))
+    bins = (sizes.agg(F.sum("members")).first()[0] or 0) // BIN_PRINTS + 1
+    places = (banded.join(sizes, "band").withColumn("blocks", F.ceil(F.col("members") / BLOCK_PRINTS).cast("int"))
+              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+                  F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))))
+              .select("id", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                      F.when(F.col("blocks") > 1, F.xxhash64("band")).otherwise(F.pmod(F.xxhash64("band"), F.lit(bins))).alias("bin")))
+    id_type = prints.schema["id"].dataType.simpleString()
+    links = (places.join(distinct, "id").groupBy("bin", "low", "high")
+             .applyInArrow(_compare(least), f"a {id_type}, b {id_type}"))
+    return components(links.union(equal)).toDF("id", "class_id")
