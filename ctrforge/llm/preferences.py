@@ -44,20 +44,19 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     Returns pair_id, shared_turns, prompt, chosen, rejected, chosen_spans and
     rejected_spans. Equal conversations have empty completions; a missing side
     has an empty completion and the prompt is empty. Null roles and texts are
-    written as empty. Of turns that repeat a number on one side, the largest
-    (role, text) counts. Rows with a null side or turn number are left out.
+    written as empty. Exactly repeated turns of one side count once; all others
+    stay, ordered by turn number, role and text, those without a number last.
+    Rows with a null side are left out.
     """
-    side = lambda chosen: F.max(F.when(F.col("chosen") == chosen, F.struct("role", "text")))
-    by_turn = (turns.where("chosen is not null and turn is not null").groupBy("pair_id", "turn")
-               .agg(side(True).alias("a"), side(False).alias("b")))
-    pairs = (by_turn.groupBy("pair_id")
-             .agg(F.array_sort(F.collect_list(F.struct("turn", "a", "b"))).alias("turns"),
-                  F.min(F.when(~F.col("a").eqNullSafe(F.col("b")), F.col("turn"))).alias("parts")))
-    shared = F.filter("turns", lambda one: F.col("parts").isNull() | (one["turn"] < F.col("parts")))
-    later = F.filter("turns", lambda one: one["turn"] >= F.col("parts"))
-    completion = lambda name: F.filter(F.transform(later, lambda one: one[name]), lambda turn: turn.isNotNull())
-    return (pairs.select("pair_id", F.transform(shared, lambda one: one["a"]).alias("shared"),
-                         completion("a").alias("a"), completion("b").alias("b"))
-            .select("pair_id", F.size("shared").alias("shared_turns"), _written(F.col("shared")).alias("prompt"),
+    distinct = (turns.where("chosen is not null").groupBy("pair_id", "turn", "role", "text")
+                .agg(F.bool_or("chosen").alias("a"), F.bool_or(~F.col("chosen")).alias("b")))
+    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text", "a", "b")
+    pairs = distinct.groupBy("pair_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    parts = F.array_position(F.transform("turns", lambda one: one["a"] & one["b"]), F.lit(False)).cast("int")
+    pairs = pairs.withColumn("shared_turns", F.when(parts > 0, parts - 1).otherwise(F.size("turns")))
+    later = F.slice("turns", F.col("shared_turns") + 1, F.size("turns"))
+    return (pairs.select("pair_id", "shared_turns", F.slice("turns", F.lit(1), F.col("shared_turns")).alias("shared"),
+                         F.filter(later, lambda one: one["a"]).alias("a"), F.filter(later, lambda one: one["b"]).alias("b"))
+            .select("pair_id", "shared_turns", _written(F.col("shared")).alias("prompt"),
                     _written(F.col("a")).alias("chosen"), _written(F.col("b")).alias("rejected"),
                     _trained(F.col("a")).alias("chosen_spans"), _trained(F.col("b")).alias("rejected_spans")))
