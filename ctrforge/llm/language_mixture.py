@@ -27,6 +27,8 @@ from ctrforge.llm.wordhash import in_word, utf8_view
 BITS = 16
 #: Rounds of expectation-maximisation for one set of languages.
 ROUNDS = 12
+#: Share of a text's words that a known language must explain better than chance.
+LEAST_RECOGNISED = 0.4
 #: Language of texts without letters.
 UNKNOWN = "und"
 
@@ -171,12 +173,39 @@ def language_mixtures(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                                             "languages array<string>, shares array<double>")
 
 
+def recognised_words(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+    """Share of each text's words with letters that some language makes likelier than chance; 0 without such words."""
+    padded = pc.binary_join_element_wise(pc.utf8_lower(texts.fill_null("")), "   ", "")
+    data, offsets = utf8_view(padded)
+    inside = in_word(data)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    words, grams = np.flatnonzero(first), _grams(data)
+    if not len(words):
+        return np.zeros(len(texts))
+    likelier = np.zeros(len(words), dtype=bool)
+    for row in model.log_probability:
+        gain = np.where(inside, row[grams] + np.float32(BITS * np.log(2)), np.float32(0))
+        likelier |= np.add.reduceat(gain, words) > 0
+    letters = np.logical_or.reduceat((data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))), words)
+    bounds = np.searchsorted(words, offsets)
+    count = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[bounds])
+    return count(likelier & letters) / np.maximum(count(letters), 1)
+
+
 def drop_unknown_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of `docs` in which some language is found, with all their columns.
+    """The rows of `docs` in a language of the model, with all their columns.
 
-    Null and empty texts, and texts without letters, go.
+    A text stays when at least LEAST_RECOGNISED of its words are likelier in
+    some language than by chance. Null and empty texts, and texts without
+    letters, go. An empty model cannot tell languages apart, so then every text
+    with letters stays.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches, text_col):
-            yield batch.filter(pa.array(text_shares(batch.column(text_col), model).max(axis=1) > 0))
+            texts = batch.column(text_col)
+            kept = pc.match_substring_regex(texts.fill_null(""), r"\p{L}")
+            if model.labels:
+                kept = pc.and_(kept, pa.array(recognised_words(texts, model) >= LEAST_RECOGNISED))
+            yield batch.filter(kept)
     return docs.mapInArrow(run, docs.schema)
