@@ -7,7 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrforge.llm import block_naming, jaccard_join, language_mixture, mixing, packing, quality_ranking, secrets
+from ctrforge.llm import (block_naming, jaccard_join, language_mixture, mixing, packing, quality_ranking, secrets,
+                          url_rules)
+
+#: Hosts and paths that a crawl takes or leaves.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -78,3 +83,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.find_secrets(docs, ratio).select(
         F.col("id").alias("doc_id"), count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(secrets.span_text(fixed), 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page's URL by URL_RULES; pages that no rule covers are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return url_rules.judge_urls(pages, rules).withColumnRenamed("id", "page_id")
