@@ -68,7 +68,7 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score of every document, by a model that never saw one fold in three."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(_fold(3) != 1).select("doc_id", "quality")
-    model = quality_ranking.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_ranking.fit_quality(docs, labels)
     found = quality_ranking.quality_scores(docs, model).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
