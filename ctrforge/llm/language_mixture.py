@@ -41,23 +41,29 @@ class LanguageModel:
     log_probability: np.ndarray
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the four bytes that start at each position."""
-    padded = np.concatenate([data, np.full(3, 0x20, dtype=np.uint8)]).astype(np.uint32)
-    size = len(data)
-    four = padded[:size] | padded[1:size + 1] << 8 | padded[2:size + 2] << 16 | padded[3:size + 3] << 24
-    return (four * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes of the lower-cased texts, n + 1 offsets, hash of the four bytes from each position on).
+
+    Three spaces follow every text, so that no hash reaches into the next one;
+    the hashes that start in them are 1 << BITS, which stands for nothing.
+    """
+    data, offsets = utf8_view(pc.binary_join_element_wise(pc.utf8_lower(texts.fill_null("")), "   ", ""))
+    four = np.zeros(len(data), dtype=np.uint32)
+    for k in range(4):
+        four[:len(data) - k] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
+    grams = (four * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
+    grams[offsets[1:, None] - np.arange(1, 4)] = 1 << BITS
+    return data, offsets, grams
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(label, gram, n) totals of one task."""
     totals: dict[str, np.ndarray] = {}
     for batch in text_steps(batches, "text"):
-        data, offsets = utf8_view(pc.utf8_lower(batch.column("text")))
-        grams = _grams(data)
+        _, offsets, grams = _grams(batch.column("text"))
         for i, label in enumerate(batch.column("label").to_pylist()):
             total = totals.setdefault(label, np.zeros(1 << BITS, dtype=np.int64))
-            total += np.bincount(grams[offsets[i]:offsets[i + 1]], minlength=1 << BITS)
+            total += np.bincount(grams[offsets[i]:offsets[i + 1] - 3], minlength=1 << BITS)
     for label, total in totals.items():
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([label] * len(found), pa.string()), pa.array(found, pa.int64()),
@@ -131,15 +137,14 @@ def text_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     known = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False))
     if not len(known) or not model.labels:
         return share
-    data, offsets = utf8_view(pc.utf8_lower(texts))
+    data, offsets, grams = _grams(texts)
     inside = in_word(data)
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    begin = offsets[:-1][known]
-    first[begin] = True
-    words, grams = np.flatnonzero(first), _grams(data)
-    fit = np.stack([np.add.reduceat(row[grams], words) for row in model.log_probability], axis=1)
-    lo, hi = np.searchsorted(words, begin), np.searchsorted(words, offsets[1:][known])
+    first[offsets[:-1]] = True
+    words = np.flatnonzero(first)
+    fit = np.stack([np.add.reduceat(np.append(row, np.float32(0))[grams], words) for row in model.log_probability], axis=1)
+    lo, hi = np.searchsorted(words, offsets[:-1][known]), np.searchsorted(words, offsets[1:][known])
     rows = np.concatenate([np.arange(a, b) for a, b in zip(lo, hi)])
     share[known] = mixture(fit[rows], np.concatenate([[0], np.cumsum(hi - lo)])[:-1])
     return share
@@ -175,17 +180,16 @@ def language_mixtures(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 def recognised_words(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """Share of each text's words with letters that some language makes likelier than chance; 0 without such words."""
-    padded = pc.binary_join_element_wise(pc.utf8_lower(texts.fill_null("")), "   ", "")
-    data, offsets = utf8_view(padded)
+    data, offsets, grams = _grams(texts)
     inside = in_word(data)
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    words, grams = np.flatnonzero(first), _grams(data)
+    words = np.flatnonzero(first)
     if not len(words):
         return np.zeros(len(texts))
     likelier = np.zeros(len(words), dtype=bool)
     for row in model.log_probability:
-        gain = np.where(inside, row[grams] + np.float32(BITS * np.log(2)), np.float32(0))
+        gain = np.where(inside, np.append(row, np.float32(0))[grams] + np.float32(BITS * np.log(2)), np.float32(0))
         likelier |= np.add.reduceat(gain, words) > 0
     letters = np.logical_or.reduceat((data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))), words)
     bounds = np.searchsorted(words, offsets)
