@@ -6,9 +6,11 @@ paired, and the pairs sorted and named in turn, until every text has a single
 name. Equal names on one level mean equal bytes below, so the final name is an
 identity without collisions, unlike a hash.
 
-Each sort is spread by ranges of (block, row), so even a block that a third of
-all texts share is dealt over many tasks. The tasks number their own runs, and
-one summary row per task stitches the numbers together.
+Blocks are sorted by their digest, which brings equal ones together and is short
+enough for Spark to choose the ranges of the sort by. The ranges also go by row, so
+even a block that a third of all texts share is dealt over many tasks. The tasks
+compare the blocks themselves and number the runs of equal ones, and one summary
+row per task stitches the numbers together.
 """
 
 from __future__ import annotations
@@ -63,7 +65,8 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _name_parts(parts: DataFrame) -> DataFrame:
     """Replace `part` (binary) by an integer `name`; equal parts, and only they, get equal names."""
-    order = ["part", "id_key", "text_key", "at"]
+    order = ["digest", "id_key", "text_key", "at"]
+    parts = parts.withColumn("digest", F.sha2("part", 256))
     numbered = stage(parts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_number_runs, _NAMED))
     tasks = Window.orderBy("task")
     continued = F.coalesce((F.col("first_part") == F.lag("last_part").over(tasks)).cast("long"), F.lit(0))
