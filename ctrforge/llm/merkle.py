@@ -96,9 +96,10 @@ def _climbed(leaves: DataFrame, rounds: int) -> DataFrame:
 
 def _proofs(blocks: DataFrame) -> DataFrame:
     """(tree, at, digest, more, proof, root) of every leaf in the blocks."""
-    rows = blocks.select("*", F.explode("rows").alias("row"))
-    return rows.select("tree", (F.col("block") * BLOCK + F.col("row.at")).alias("at"), "row.digest", "row.more",
-                       F.concat(_siblings(F.col("levels"), F.col("row.at")), "above").alias("proof"), "root")
+    # the proofs are made before the rows part, so that no row carries a copy of its block's levels
+    leaf = lambda row: F.struct((F.col("block") * BLOCK + row["at"]).alias("at"), row["digest"].alias("digest"), row["more"].alias("more"),
+                                F.concat(_siblings(F.col("levels"), row["at"]), "above").alias("proof"))
+    return blocks.select("tree", F.explode(F.transform("rows", leaf)).alias("leaf"), "root").select("tree", "leaf.*", "root")
 
 
 def _rounds(leaves: DataFrame) -> int:
@@ -123,7 +124,7 @@ def manifest(rows: DataFrame, group: str, order: str, digest: str = "digest") ->
     tree = F.coalesce(F.concat(F.lit("="), F.col(group)), F.lit(""))
     leaves = rows.select(tree.alias("tree"), F.col(order).alias("_order"), F.col(digest).alias("digest"),
                          F.struct(*(c for c in rows.columns if c.lower() not in ("subroot", "root", "proof"))).alias("more"))
-    leaves = numbered(leaves, "tree", ["_order", "digest"]).drop("_order")
+    leaves = numbered(stage(leaves), "tree", ["_order", "digest"]).drop("_order")
     blocks = stage(_climbed(leaves, _rounds(leaves)))
     roots = (blocks.select("tree", F.col("root").alias("digest")).distinct()
              .select(F.lit("").alias("tree"), F.col("tree").alias("more"), "digest"))
