@@ -155,15 +155,15 @@ def _for_each_part(table: DataFrame) -> DataFrame:
 
 def matched_views(log: DataFrame, key_counts: DataFrame, active: DataFrame,
                   hours: list[datetime] | None = None) -> DataFrame:
-    """Valid views of ``active`` (hour, inventory_id), with ``hour``, ``part`` and ``matched_clicks``.
+    """Valid views of ``active`` inventories, with ``hour``, ``part``, ``matched_clicks`` and the inventory's ``clicks``.
 
     ``part`` depends on the view's time alone, so identical views share it.
     """
     part = F.pmod(F.xxhash64("created_date"), F.lit(KEY_PARTS)).cast("int")
     views = in_hours(with_hour(valid_views(log)), hours).withColumn("part", part)
-    wanted = _for_each_part(active.select("hour", "inventory_id"))
+    wanted = _for_each_part(active.select("hour", "inventory_id", "clicks"))
     counts = _for_each_part(view_hour_counts(key_counts))
-    return (views.join(wanted, on=["hour", "inventory_id", "part"], how="left_semi")
+    return (views.join(wanted, on=["hour", "inventory_id", "part"])
             .join(counts, on=[*KEY, "hour", "part"], how="left").fillna(0, subset=["matched_clicks"]))
 
 
@@ -172,8 +172,8 @@ def labelled_views(log: DataFrame, batch_dttm: datetime | None = None, hours: li
     """One row per view of an active inventory, before budget and sample.
 
     Columns: the normalised view columns, ``hour`` (UTC), ``part``,
-    ``click_yn``, ``view_copies`` (1), ``matched_clicks`` and ``copies``
-    (labelled rows the view stands for: its matching clicks, or 1 when
+    ``click_yn``, ``view_copies`` (1), ``matched_clicks``, ``clicks`` (valid clicks
+    of the inventory in that hour) and ``copies`` (labelled rows the view stands for: its matching clicks, or 1 when
     unclicked). Reports aggregate these rows directly, so only the columns they
     use are read and shuffled.
     """
@@ -184,7 +184,7 @@ def labelled_views(log: DataFrame, batch_dttm: datetime | None = None, hours: li
     k = F.col("matched_clicks")
     return matched_views(log, key_counts, active, hours).select(
         *normalised_columns(batch_dttm, tz), "hour", "part", (k > 0).cast("int").alias("click_yn"),
-        F.lit(1).cast("long").alias("view_copies"), k, F.greatest(k, F.lit(1)).alias("copies"))
+        F.lit(1).cast("long").alias("view_copies"), k, "clicks", F.greatest(k, F.lit(1)).alias("copies"))
 
 
 def labelled_copies(log: DataFrame, batch_dttm: datetime, hours: list[datetime] | None = None,
@@ -194,7 +194,7 @@ def labelled_copies(log: DataFrame, batch_dttm: datetime, hours: list[datetime]
     Grouping identical rows reuses the partitioning of the join before it.
     """
     rows = labelled_views(log, batch_dttm, hours, min_clicks, tz)
-    content = [*NORMALISED_VIEW_COLUMNS, "hour", "click_yn", "matched_clicks"]
+    content = [*NORMALISED_VIEW_COLUMNS, "hour", "click_yn", "matched_clicks", "clicks"]
     return (rows.groupBy(*content, "part").agg(F.sum("view_copies").alias("view_copies"), F.sum("copies").alias("copies"))
             .drop("part"))
 
@@ -217,11 +217,15 @@ def row_budget(ranked: DataFrame, rows: DataFrame, max_rows: int = MAX_ROWS) ->
     return both.where(F.col("rows_before") < max_rows)
 
 
-def apply_budget(labelled: DataFrame, clicks_active: DataFrame, max_rows: int | None) -> DataFrame:
-    """Keep labelled rows of the inventories chosen by the row budget."""
-    if max_rows is None:
-        return labelled
-    chosen = row_budget(rank_inventories(clicks_active), inventory_rows(labelled), max_rows)
+def apply_budget(labelled: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Keep labelled rows of the inventories chosen by the row budget.
+
+    ``labelled`` carries the clicks of each row's inventory, so the ranking needs
+    no other table.
+    """
+    inventory = F.col("media_script_no").alias("inventory_id")
+    active = labelled.groupBy("hour", inventory).agg(F.max("clicks").alias("clicks"), F.sum("copies").alias("rows"))
+    chosen = row_budget(rank_inventories(active.drop("rows")), active.drop("clicks"), max_rows)
     return labelled.join(chosen.select("hour", F.col("inventory_id").alias("media_script_no")),
                          on=["hour", "media_script_no"], how="left_semi")
 

@@ -95,24 +95,23 @@ def take_per_group(df: DataFrame, group: list[str], n: int, seed: int,
 
     Each row gets a 63-bit hash key and a group keeps its n smallest keys. No
     group is sorted whole: a histogram over the top key bits (one aggregation,
-    at most 2^16 rows per group) finds the bucket where the n-th key falls; rows
-    below it are kept, rows above dropped, and only that one bucket (about
-    rows / 2^16 rows) is ranked. The cut table has at most one row per group.
+    at most 2^16 rows per group) finds the bucket where the n-th key falls, and
+    that bucket's keys (about rows / 2^16) give the n-th key itself. ``df`` is
+    read three times, so callers stage it. The groups must be few, such as
+    hours: the table of their n-th keys is broadcast. Rows that agree in
+    ``content`` and ``ordinal`` share a key and are kept or dropped together.
     """
     if n <= 0:
         return df.where(F.lit(False))
-    keys = _key_cols(content, ordinal)
-    keyed = (df.withColumn("_key", row_hash(seed, salt, *keys))
+    keyed = (df.withColumn("_key", row_hash(seed, salt, *_key_cols(content, ordinal)))
              .withColumn("_bucket", F.shiftright(F.col("_key"), 63 - HISTOGRAM_BITS)))
     hist = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     order = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_before", F.coalesce(F.sum("_cnt").over(order), F.lit(0)))
     cut = (hist.where((F.col("_before") < n) & (F.col("_before") + F.col("_cnt") >= n))
-           .select(*group, F.col("_bucket").alias("_cut"), (F.lit(n) - F.col("_before")).alias("_need")))
-    # groups without a cut row hold fewer than n rows and are kept whole
-    joined = keyed.join(cut, on=group, how="left")
-    below = joined.where(F.col("_cut").isNull() | (F.col("_bucket") < F.col("_cut")))
-    at = joined.where(F.col("_bucket") == F.col("_cut"))
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy("_key", *keys))
-    at = at.withColumn("_rank", rank).where(F.col("_rank") <= F.col("_need")).drop("_rank")
-    return below.unionByName(at).drop("_key", "_bucket", "_cut", "_need")
+           .select(*group, "_bucket", (F.lit(n) - F.col("_before")).cast("int").alias("_need")))
+    # one row per group; groups without a cut row hold fewer than n rows and are kept whole
+    last = (keyed.join(F.broadcast(cut), [*group, "_bucket"]).groupBy(*group)
+            .agg(F.get(F.array_sort(F.collect_list("_key")), F.first("_need") - 1).alias("_last")))
+    return (keyed.join(F.broadcast(last), group, "left").where(F.col("_last").isNull() | (F.col("_key") <= F.col("_last")))
+            .drop("_key", "_bucket", "_last"))

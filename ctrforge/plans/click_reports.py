@@ -192,8 +192,7 @@ def hourly_uniform_sample(spark: SparkSession, root: str, n: int = L.SAMPLE_SIZE
 
 def random_sample_key(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows with a stored uniform key, repeatable for the seed."""
-    rows = _labelled(spark, root, random_key=False)
-    return S.add_random_key(rows, D.SEED).select(*LABELLED_COLUMNS)
+    return _labelled(spark, root)
 
 
 def tenth_table_sample(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:

@@ -36,17 +36,15 @@ def labelled_rows(log: DataFrame, batch_dttm: datetime, hours: list[datetime] |
     ``max_rows`` or ``sample_size`` of None switch that step off. ``log`` must
     cover one hour past the last labelled hour.
     """
-    # Staged once: the budget, the copy expansion and the sampler each read
-    # these tables more than once, and must not recompute the attribution.
+    # Staged, as the budget and the copy expansion read it several times and
+    # must not repeat the attribution.
     copies = store.stage(L.labelled_copies(log, batch_dttm, hours, min_clicks, tz)
-                         .select(*CONTENT, "hour", "copies"))
+                         .select(*CONTENT, "hour", "clicks", "copies"))
     if max_rows is not None:
-        clicks = L.valid_clicks(log).select(*L.KEY, "created_date")
-        copies = L.apply_budget(copies, L.in_hours(L.active_inventories(clicks, min_clicks), hours), max_rows)
-        copies = store.stage(copies)
-    rows = expand_copies(copies)
+        copies = L.apply_budget(copies, max_rows)
+    rows = expand_copies(copies.drop("clicks"))
     if sample_size is not None:
-        rows = take_per_group(rows, ["hour"], sample_size, seed, KEYED, salt="hourly_sample")
+        rows = take_per_group(store.stage(rows), ["hour"], sample_size, seed, KEYED, salt="hourly_sample")
     if random_key:
         rows = with_uniform_key(rows, seed, "random_sample", KEYED, name="random_sample")
         return rows.select(*LABELLED_COLUMNS)

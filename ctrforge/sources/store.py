@@ -48,10 +48,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
-def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
-
-
 def _sql_literal(value) -> str:
     if value is None:
         raise ValueError("partition values must not be NULL")
