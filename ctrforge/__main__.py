@@ -3,7 +3,8 @@
     python -m ctrforge label --source /data/src --target /data/labelled --hours 2026031012 2026031013
     python -m ctrforge backfill --source /data/src --target /data/labelled --first 20260306 --last 20260315 --from-hh 6
     python -m ctrforge dimensions --source /data/src --target /data/dims --snapshot 2026031600 --first 20260306 --last 20260315
-    python -m ctrforge training --source /data/src --target /data/training --first 20260310 --last 20260310 --from-hh 9
+    python -m ctrforge training --source /data/labelled --dimensions /data/dims --target /data/training --first 20260310 --last 20260310 --from-hh 9
+    python -m ctrforge daily --source /data/src --target /data/daily --snapshot 2026031600 --first 20260315 --last 20260315
     python -m ctrforge ingest --source /data/delivered --target /data/log --quarantine /data/quarantine --format csv
 
 The session comes from spark-submit (or a local one); ``spark.checkpoint.dir``
@@ -26,22 +27,26 @@ def main(argv: list[str] | None = None) -> None:
     label.add_argument("--hours", nargs="+", required=True, help="UTC hour keys yyyyMMddHH")
     back = sub.add_parser("backfill", help="label every hour of a UTC day range")
     dims = sub.add_parser("dimensions", help="refresh snapshots and copy billing facts")
-    dims.add_argument("--snapshot", required=True, help="snapshot id yyyyMMddHH")
-    train = sub.add_parser("training", help="build training sets for report-zone hours")
-    train.add_argument("--version", default=training.DEFAULT_VERSION)
-    train.add_argument("--targeting", default=training.DEFAULT_TARGETING)
+    train = sub.add_parser("training", help="build training sets from stored labelled hours (--source) and snapshots")
+    train.add_argument("--dimensions", required=True, help="folder of the dimension snapshots")
+    daily = sub.add_parser("daily", help="refresh dimensions, label report-zone hours and build their training sets")
+    for p in (dims, daily):
+        p.add_argument("--snapshot", required=True, help="snapshot id yyyyMMddHH")
+    for p in (train, daily):
+        p.add_argument("--version", default=training.DEFAULT_VERSION)
+        p.add_argument("--targeting", default=training.DEFAULT_TARGETING)
     ing = sub.add_parser("ingest", help="conform delivered raw-log files")
     ing.add_argument("--quarantine", required=True)
     ing.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    for p in (label, back, dims, train, ing):
+    for p in (label, back, dims, train, daily, ing):
         p.add_argument("--source", required=True)
         p.add_argument("--target", required=True)
-    for p in (back, dims, train):
+    for p in (back, dims, train, daily):
         p.add_argument("--first", type=int, required=True)
         p.add_argument("--last", type=int, required=True)
-    for p in (back, train):
+    for p in (back, train, daily):
         p.add_argument("--from-hh", type=int, default=0)
-    for p in (label, back, train):
+    for p in (label, back, daily):
         p.add_argument("--seed", type=int, default=0)
     args = parser.parse_args(argv)
 
@@ -55,8 +60,13 @@ def main(argv: list[str] | None = None) -> None:
         out = dimensions.refresh_all(Sources(spark, args.source), args.target, args.snapshot, args.first, args.last)
     elif args.job == "training":
         hours = training.local_hour_list(args.first, args.last, args.from_hh)
-        out = training.build_training_sets(spark, args.source, args.target, hours, args.targeting, args.version,
-                                           seed=args.seed)
+        out = training.build_training_sets(spark, args.source, args.dimensions, args.target, hours, args.targeting,
+                                           args.version)
+    elif args.job == "daily":
+        hours = training.local_hour_list(args.first, args.last, args.from_hh)
+        out = training.run_days(spark, args.source, args.target, hours, args.snapshot, args.targeting, args.version,
+                                seed=args.seed)
+        out.orderBy("stats_dttm", "stats_hh").show(len(hours))
     else:
         out = maintenance.ingest_log(spark, args.source, args.target, args.quarantine, args.format)
     print(f"{args.job}: {out.count()} rows stored")

@@ -112,20 +112,20 @@ def hash_keys() -> dict[str, Column]:
     }
 
 
-def assemble(complete: DataFrame) -> DataFrame:
-    """(stats_dttm, stats_hh, features, label) for complete enriched rows.
+def assemble(complete: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(stats_dttm, stats_hh, features, label) for complete enriched rows, after the columns ``keep``.
 
     Each MD5 bucket is computed once per row, then spread into its block.
     """
     keys = hash_keys()
     buckets = complete.select(
-        "stats_dttm", "stats_hh", "pltfom_tp_code", "width", "height", "size_ratio", "click_yn",
+        *keep, "stats_dttm", "stats_hh", "pltfom_tp_code", "width", "height", "size_ratio", "click_yn",
         *[md5_bucket(keys[name], dim).alias(f"_bucket_{name}") for name, dim in HASH_BLOCKS])
     blocks = [calendar_block(F.col("stats_dttm"), F.col("stats_hh"), F.col("pltfom_tp_code"))]
     blocks += [one_hot_index(F.col(f"_bucket_{name}"), dim) for name, dim in HASH_BLOCKS]
     blocks.append(F.array((F.col("width") / 1000.0).cast("double"), (F.col("height") / 1000.0).cast("double"),
                           F.col("size_ratio").cast("double")))
-    return buckets.select("stats_dttm", "stats_hh", F.concat(*blocks).alias("features"),
+    return buckets.select(*keep, "stats_dttm", "stats_hh", F.concat(*blocks).alias("features"),
                           F.col("click_yn").cast("int").alias("label"))
 
 

@@ -64,6 +64,18 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return DM.keep_latest(stored).select(*schema.fieldNames())
 
 
+def newest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest stored snapshot, without its id.
+
+    The id comes from the names of the stored partitions, so older snapshots
+    beside it are neither read nor compared.
+    """
+    ids = [int(i) for (i,) in store.stored_partitions(spark, path, SNAPSHOT_PARTITIONS)]
+    if not ids:
+        raise FileNotFoundError(f"no snapshot is stored at {path}")
+    return spark.read.parquet(path).where(F.col("stats_dttm") == max(ids)).drop("stats_dttm")
+
+
 def keep_latest_snapshot(snapshots: DataFrame, path: str) -> DataFrame:
     """Rewrite the stored table at ``path`` to hold only the newest snapshot of ``snapshots``.
 
@@ -119,6 +131,16 @@ def copy_billing(src: Sources, path: str, first_day: int, last_day: int,
     return stored.where(F.col("stats_dttm").between(int(first_day), int(last_day))).select(*BILLING_COLUMNS)
 
 
+#: Snapshots that training sets are built from.
+TRAINING_SNAPSHOTS = (("advertiser", refresh_advertiser), ("media", refresh_media), ("code", refresh_code))
+
+
+def refresh_for_training(src: Sources, folder: str, snapshot_id: str) -> None:
+    """Refresh the snapshots that training sets are built from, below ``folder``."""
+    for target, job in TRAINING_SNAPSHOTS:
+        job(src, f"{folder}/{target}_snapshot", snapshot_id)
+
+
 def refresh_all(src: Sources, folder: str, snapshot_id: str, first_day: int, last_day: int,
                 advrts_tp_code: str = "01") -> DataFrame:
     """Refresh the four snapshots under one id, then copy billing facts.

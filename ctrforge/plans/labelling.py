@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ctrforge.functions import time as TM
 from ctrforge.operators import labeling as L
@@ -86,11 +87,35 @@ def run_labelling(spark: SparkSession, source_root: str, target: str, hour_keys:
     rows = labelled_rows(log, batch, hours, min_clicks, max_rows, sample_size, seed, tz)
     covered = covered_partitions(hours, tz)
     store.replace_covered(rows, target, LABELLED_PARTITIONS, covered)
-    return store.only_partitions(read_labelled(spark, target), LABELLED_PARTITIONS, covered)
+    return read_labelled(spark, target, covered)
 
 
-def read_labelled(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_stored(spark, path, LABELLED_SCHEMA).select(*LABELLED_COLUMNS)
+def in_local_hours(local_hours: list[tuple[int, int]]) -> Column:
+    """Condition on ``stats_dttm`` and ``stats_hh`` that prunes a stored table to report-zone (day, hour) pairs.
+
+    Days with the same hours share one term, so months of whole days stay short.
+    """
+    hours: dict[int, list[int]] = {}
+    for day, hh in sorted(set(local_hours)):
+        hours.setdefault(int(day), []).append(int(hh))
+    days: dict[tuple[int, ...], list[int]] = {}
+    for day, hh in hours.items():
+        days.setdefault(tuple(hh), []).append(day)
+    wanted = F.lit(False)
+    for hh, some in days.items():
+        wanted = wanted | (F.col("stats_dttm").isin(some) & F.col("stats_hh").isin(list(hh)))
+    return wanted
+
+
+def read_labelled(spark: SparkSession, path: str, local_hours: list[tuple[int, int]] | None = None) -> DataFrame:
+    """The stored labelled log, or only its report-zone (day, hour) pairs ``local_hours``."""
+    rows = store.read_stored(spark, path, LABELLED_SCHEMA).select(*LABELLED_COLUMNS)
+    return rows if local_hours is None else rows.where(in_local_hours(local_hours))
+
+
+def store_labelled(rows: DataFrame, path: str) -> None:
+    """Load labelled rows that come as one table into the stored log, replacing the hours they hold."""
+    store.overwrite_partitions(rows.select(*LABELLED_COLUMNS), path, LABELLED_PARTITIONS)
 
 
 def backfill_hour_keys(first_day: str | int, last_day: str | int, from_hh: int = 0) -> list[str]:

@@ -18,7 +18,7 @@ from ctrforge.schemas import RAW_LOG_COLUMNS
 SOURCE_TABLES = (
     "ad_log", "media_site", "media_script", "placement", "category_info",
     "media_category", "advertiser_category", "standard_category",
-    "product_category", "shop_data", "code_table", "billing_hourly",
+    "product_category", "shop_data", "code_table", "billing_hourly", "labelled_log",
 )
 
 
