@@ -18,6 +18,7 @@ from ctrforge.operators import labeling as L
 from ctrforge.operators.sampling import expand_copies, take_per_group, with_uniform_key
 from ctrforge.schemas import LABELLED_COLUMNS, LABELLED_SCHEMA
 from ctrforge.sources import store
+from ctrforge.sources.ingest import read_stored_log
 from ctrforge.sources.tables import read_raw_log
 
 LABELLED_PARTITIONS = ["stats_dttm", "stats_hh"]
@@ -63,33 +64,39 @@ def covered_partitions(hours: list[datetime], tz: str = TM.REPORT_TZ) -> list[tu
     return out
 
 
-def run_labelling(spark: SparkSession, source_root: str, target: str, hour_keys: list[str] | None,
-                  batch_dttm: datetime | None = None, min_clicks: int = L.MIN_CLICKS,
-                  max_rows: int | None = L.MAX_ROWS, sample_size: int | None = L.SAMPLE_SIZE,
-                  seed: int = 0, tz: str = TM.REPORT_TZ) -> DataFrame:
-    """Label the UTC hours ``hour_keys`` (yyyyMMddHH) and store them at ``target``.
-
-    The raw log is read from the first hour to one hour past the last. Every
-    covered hour is replaced: hours that now yield no rows are emptied, other
-    hours are untouched, so reruns and resumed runs store each hour once.
-    ``hour_keys`` of None labels every hour of the log and replaces the whole
-    table. Returns the stored rows of the covered hours.
+def label_hours(log: DataFrame, target: str, hours: list[datetime] | None, batch_dttm: datetime | None = None,
+                tz: str = TM.REPORT_TZ, **label_args) -> DataFrame:
+    """Label the UTC ``hours`` of ``log`` and store them at ``target``, replacing every covered hour.
+
+    Hours that now yield no rows are emptied and other hours are untouched, so
+    reruns and resumed runs store each hour once. ``hours`` of None labels all
+    of ``log`` and replaces the whole table. Returns the stored rows of the
+    covered hours. ``label_args`` go to ``labelled_rows``.
     """
+    spark = log.sparkSession
     batch = batch_dttm or datetime.now().astimezone().replace(microsecond=0)
-    if hour_keys is None:
-        log = read_raw_log(spark, source_root)
-        rows = store.stage(labelled_rows(log, batch, None, min_clicks, max_rows, sample_size, seed, tz))
-        store.replace_table(rows, target, LABELLED_PARTITIONS)
+    rows = labelled_rows(log, batch, hours, tz=tz, **label_args)
+    if hours is None:
+        store.replace_table(store.stage(rows), target, LABELLED_PARTITIONS)
         return read_labelled(spark, target)
-    hours = sorted({TM.parse_hour_key(k) for k in hour_keys})
-    start, end = L.scan_bounds(hours)
-    log = read_raw_log(spark, source_root, start, end)
-    rows = labelled_rows(log, batch, hours, min_clicks, max_rows, sample_size, seed, tz)
     covered = covered_partitions(hours, tz)
     store.replace_covered(rows, target, LABELLED_PARTITIONS, covered)
     return read_labelled(spark, target, covered)
 
 
+def run_labelling(spark: SparkSession, source_root: str, target: str, hour_keys: list[str] | None,
+                  stored: bool = False, **label_args) -> DataFrame:
+    """Label the UTC hours ``hour_keys`` (yyyyMMddHH; None: all) of a raw log; see ``label_hours``.
+
+    The log is read from the first hour to one hour past the last. ``source_root``
+    is the folder of the source tables, or with ``stored`` an ingested log, of
+    which only the days of these hours are opened.
+    """
+    hours = None if hour_keys is None else sorted({TM.parse_hour_key(k) for k in hour_keys})
+    log = read_stored_log(spark, source_root, hours) if stored else read_raw_log(spark, source_root, *L.scan_bounds(hours))
+    return label_hours(log, target, hours, **label_args)
+
+
 def in_local_hours(local_hours: list[tuple[int, int]]) -> Column:
     """Condition on ``stats_dttm`` and ``stats_hh`` that prunes a stored table to report-zone (day, hour) pairs.
 

@@ -1,7 +1,8 @@
 """Streaming counters and the streaming labeller over the raw log.
 
 The raw log is read as a file stream. A row is late, and ignored, when its
-``created_date`` is more than the lateness allowance (2 days) before the
+``created_date`` is more than the lateness allowance (11 days by default, since
+copies of a row can stand days before it in the log) before the
 largest ``created_date`` read before it in file order. The rule is applied
 per row, not per micro-batch, so results do not depend on batch sizes:
 
@@ -32,7 +33,7 @@ from ctrforge.operators.sampling import expand_copies
 from ctrforge.schemas import RAW_LOG_COLUMNS, RAW_LOG_SCHEMA
 from ctrforge.sources import store
 
-LATENESS = timedelta(days=2)
+LATENESS = timedelta(days=11)
 BLOCK_ROWS = 1 << 20
 STREAM_LABEL_COLUMNS = ["log_dttm", "stats_dttm", "stats_hh", "stats_minute", "media_script_no", "site_code",
                         "adver_id", "advrts_tp_code", "remote_ip", "click_yn"]
@@ -72,10 +73,14 @@ MAX_SEEN_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType())])
 
 
 class StreamState:
-    """Per-batch tables under one folder: the running maximum and the batch outputs."""
+    """Per-batch tables under one folder: the running maximum and the batch outputs.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``allowance`` belongs to the stored results: a folder is always used with the same one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, allowance: timedelta = LATENESS):
         self.spark = spark
+        self.allowance = allowance
         self.folder = folder.rstrip("/")
 
     def path(self, name: str) -> str:
@@ -86,6 +91,14 @@ class StreamState:
         path = f"{self.path('max_seen')}/batch_id={batch_id - 1}"
         return store.read_stored(self.spark, path, MAX_SEEN_SCHEMA).agg(F.max("max_micros")).first()[0]
 
+    def closed_before(self, batch_id: int) -> int | None:
+        """The last hour whose labels were final before a batch; None before the first row.
+
+        Rows of that hour and of the next one would be late from then on.
+        """
+        seen = self.carried_max(batch_id)
+        return None if seen is None else (seen // 1_000_000 - int(self.allowance.total_seconds())) // 3600 - 2
+
     def next_batch(self) -> int:
         """The number that the next batch will have."""
         return max((b[0] for b in store.stored_partitions(self.spark, self.path("max_seen"), ["batch_id"])), default=-1) + 1
@@ -102,7 +115,7 @@ class StreamState:
 def _prepare_batch(state: StreamState, batch: DataFrame, batch_id: int) -> DataFrame:
     """Flag late rows of a batch, record the new running maximum, return the non-late rows."""
     carried = state.carried_max(batch_id)
-    flagged = store.stage(flag_late(batch, carried))
+    flagged = store.stage(flag_late(batch, carried, state.allowance))
     state.write_batch("max_seen", flagged.agg(F.greatest(F.unix_micros(F.max("created_date")), F.lit(carried).cast("long"))
                                                .alias("max_micros")), batch_id)
     return flagged.where(~F.col("late")).select(*RAW_LOG_COLUMNS)
@@ -131,9 +144,10 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
         F.sum("v").cast("long").alias("views"), F.sum("c").cast("long").alias("clicks"))
 
 
-def run_hourly_counts(spark: SparkSession, log_path: str, folder: str, files_per_trigger: int = 1) -> StreamState:
+def run_hourly_counts(spark: SparkSession, log_path: str, folder: str, files_per_trigger: int = 1,
+                      allowance: timedelta = LATENESS) -> StreamState:
     """Stream the raw log and store per-batch hourly view and click counts."""
-    state = StreamState(spark, folder)
+    state = StreamState(spark, folder, allowance)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _prepare_batch(state, batch, batch_id)
@@ -169,16 +183,6 @@ def hour_id(ts) -> F.Column:
     return F.floor(F.unix_seconds(ts) / 3600).cast("long")
 
 
-def closed_through(max_micros: int | None) -> int | None:
-    """The last hour whose labels are final once a row of time ``max_micros`` was read.
-
-    Rows of that hour and of the next one would be late from then on.
-    """
-    if max_micros is None:
-        return None
-    return (max_micros // 1_000_000 - int(LATENESS.total_seconds())) // 3600 - 2
-
-
 def _pending_hours(state: StreamState, after: int | None, through: int | None = None) -> list[int]:
     """Hours with stored rows after one hour and up to another, from the file listing alone."""
     found = {p[0] for p in store.stored_partitions(state.spark, state.path("pending"), ["hour_id", "batch_id"])}
@@ -205,7 +209,7 @@ def _forget_hours(state: StreamState, through: int | None) -> None:
 
 
 def run_labelling_stream(spark: SparkSession, log_path: str, folder: str, min_clicks: int = L.MIN_CLICKS,
-                         files_per_trigger: int = 1) -> StreamState:
+                         files_per_trigger: int = 1, allowance: timedelta = LATENESS) -> StreamState:
     """Stream the raw log; store each hour's labelled views once the hour after it has closed.
 
     Non-late valid views and clicks are kept per hour in a pending table. The
@@ -215,16 +219,16 @@ def run_labelling_stream(spark: SparkSession, log_path: str, folder: str, min_cl
     table. A later run goes on with new files; ``current_labels`` adds the hours
     that are still open.
     """
-    state = StreamState(spark, folder)
+    state = StreamState(spark, folder, allowance)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = closed_through(state.carried_max(batch_id))
+        before = state.closed_before(batch_id)
         _forget_hours(state, before)
         rows = _prepare_batch(state, batch, batch_id)
         keep = L.valid_views(rows).unionByName(L.valid_clicks(rows))
         state.write_batch("pending", keep.withColumn("hour_id", hour_id(F.col("created_date"))), batch_id,
                           by=["hour_id"])
-        now = closed_through(state.carried_max(batch_id + 1))
+        now = state.closed_before(batch_id + 1)
         closing = [] if now is None else _pending_hours(state, before, now)
         if closing:
             # the stored columns do not include the batch time
@@ -246,5 +250,5 @@ LABEL_SCHEMA = T.StructType([
 def current_labels(state: StreamState, min_clicks: int = L.MIN_CLICKS) -> DataFrame:
     """Stored labels, and those of the open hours as if the input ended here; the latter are not stored."""
     stored = state.read("labels", LABEL_SCHEMA).select(*STREAM_LABEL_COLUMNS)
-    still_open = _pending_hours(state, closed_through(state.carried_max(state.next_batch())))
+    still_open = _pending_hours(state, state.closed_before(state.next_batch()))
     return stored.unionByName(_labels_for_hours(state, still_open, None, min_clicks)) if still_open else stored

@@ -37,7 +37,7 @@ def test_retention_rewrites_expired_partitions(spark, scratch):
             log_row("V", at=as_of - timedelta(days=120)), log_row("V", at=as_of - timedelta(days=1))]
     path = scratch + "/log"
     log_frame(spark, rows).withColumn("day", F.to_date("created_date")).write.partitionBy("day").parquet(path)
-    kept = M.expire(spark, path, "created_date", ["day"], M.STORED_LOG_SCHEMA, as_of)
+    kept = M.expire(spark, path, "created_date", ["day"], M.ARCHIVE_SCHEMA, as_of)
     got = sorted(r.created_date for r in kept.collect())
     assert len(got) == 2
     files = [f for _, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]

@@ -11,6 +11,9 @@ from ctrforge.streaming import hourly as H
 from helpers import log_frame, log_row, utc
 
 
+TWO_DAYS = timedelta(days=2)
+
+
 def write_files(spark, folder, chunks):
     """One Parquet file per chunk, written in order (file order = stream order); None skips a number."""
     paths = []
@@ -44,7 +47,7 @@ def traffic():
 
 
 def run_counts(spark, glob, folder, files_per_trigger):
-    state = H.StreamState(spark, folder)
+    state = H.StreamState(spark, folder, TWO_DAYS)
 
     def handle(batch, batch_id):
         rows = H._prepare_batch(state, batch, batch_id)
@@ -69,7 +72,7 @@ def test_counts_do_not_depend_on_batch_size(spark, scratch):
 
 
 def stream_labels(spark, glob, folder):
-    state = H.run_labelling_stream(spark, glob, folder, min_clicks=3)
+    state = H.run_labelling_stream(spark, glob, folder, min_clicks=3, allowance=TWO_DAYS)
     return Counter(tuple(r) for r in H.current_labels(state, min_clicks=3).collect()), state
 
 
@@ -115,3 +118,10 @@ def test_stream_goes_on_with_new_files(spark, scratch, seoul):
     # the first day is closed; its rows have left the pending table
     pending = state.read("pending", H.PENDING_SCHEMA)
     assert pending.where("created_date < '2024-05-07'").count() == 0 and pending.count() == len(later + last)
+
+
+def test_copies_far_ahead_of_their_originals_are_not_late_by_default(spark, scratch):
+    """Made-up order: a copy of a row stands ten days before rows that are older than it."""
+    rows = [log_row("C", at=utc(2024, 5, 11, 9))] + [log_row("C", at=utc(2024, 5, 1, 10)) for _ in range(3)]
+    state = H.run_hourly_counts(spark, write_files(spark, scratch, [rows]), scratch + "/s")
+    assert sorted(r.clicks for r in H.final_counts(state).collect()) == [1, 3]
