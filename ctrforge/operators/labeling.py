@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrforge.functions import codes as C
@@ -159,12 +159,45 @@ def matched_views(log: DataFrame, key_counts: DataFrame, active: DataFrame,
 
     ``part`` depends on the view's time alone, so identical views share it.
     """
-    part = F.pmod(F.xxhash64("created_date"), F.lit(KEY_PARTS)).cast("int")
-    views = in_hours(with_hour(valid_views(log)), hours).withColumn("part", part)
+    views = in_hours(with_hour(valid_views(log)), hours).withColumn("part", _part())
     wanted = _for_each_part(active.select("hour", "inventory_id", "clicks"))
+    return _with_matches(views.join(wanted, on=["hour", "inventory_id", "part"]), key_counts)
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("created_date"), F.lit(KEY_PARTS)).cast("int")
+
+
+def _with_matches(views: DataFrame, key_counts: DataFrame) -> DataFrame:
+    """Add ``matched_clicks`` to views that have their ``hour`` and ``part``."""
     counts = _for_each_part(view_hour_counts(key_counts))
-    return (views.join(wanted, on=["hour", "inventory_id", "part"])
-            .join(counts, on=[*KEY, "hour", "part"], how="left").fillna(0, subset=["matched_clicks"]))
+    return views.join(counts, on=[*KEY, "hour", "part"], how="left").fillna(0, subset=["matched_clicks"])
+
+
+def all_matched_views(log: DataFrame) -> DataFrame:
+    """Valid views of every inventory, active or not, with their ``hour`` and ``matched_clicks``."""
+    key_counts = click_key_counts(valid_clicks(log).select(*KEY, "created_date"))
+    return _with_matches(with_hour(valid_views(log)).withColumn("part", _part()), key_counts).drop("part")
+
+
+def exposure_counts(matched: DataFrame, who: list[str]) -> DataFrame:
+    """(exposure, views, clicked_views): views by how often their cookie had seen the campaign.
+
+    ``who`` names the columns of cookie and campaign. A view's exposure is 1 plus
+    the number of earlier views of the same pair; views of one instant share it.
+    The running count of a pair goes over its hours first and then over the
+    instants within each hour, so even a cookie with most of the views is spread
+    over as many tasks as it has hours.
+    """
+    instants = matched.groupBy(*who, "hour", "created_date").agg(
+        F.count("*").alias("n"), F.count(F.when(F.col("matched_clicks") > 0, 1)).alias("clicked"))
+    before = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    hours = matched.groupBy(*who, "hour").agg(F.count("*").alias("n")).select(
+        *who, "hour", F.coalesce(F.sum("n").over(before(*who, "hour")), F.lit(0)).alias("earlier"))
+    within = F.coalesce(F.sum("n").over(before(*who, "hour", "created_date")), F.lit(0))
+    numbered = instants.withColumn("within", within).join(hours, [*who, "hour"])
+    return numbered.groupBy((1 + F.col("earlier") + F.col("within")).alias("exposure")).agg(
+        F.sum("n").alias("views"), F.sum("clicked").alias("clicked_views"))
 
 
 def labelled_views(log: DataFrame, batch_dttm: datetime | None = None, hours: list[datetime] | None = None,

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from ctrforge.functions import codes as C
 from ctrforge.functions import time as TM
+from ctrforge.operators import dimensions as DM
 from ctrforge.operators import labeling as L
 from ctrforge.operators import sampling as S
 from ctrforge.plans import defaults as D
 from ctrforge.plans import labelling as P
 from ctrforge.schemas import LABELLED_COLUMNS, RAW_LOG_COLUMNS
-from ctrforge.sources.tables import read_raw_log
+from ctrforge.sources import store
+from ctrforge.sources.tables import Sources, read_raw_log
 
 
 # ------------------------------------------------------------------ scans and filters
@@ -148,6 +150,38 @@ def orphan_clicks(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).alias("orphans"))
 
 
+def ctr_by_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Click rate by how many times a cookie had seen the campaign, as a base for frequency limits."""
+    matched = store.stage(L.all_matched_views(read_raw_log(spark, root))
+                          .select("auid", "ad_campaign", "hour", "created_date", "matched_clicks"))
+    out = L.exposure_counts(matched, ["auid", "ad_campaign"])
+    return out.withColumn("ctr", F.col("clicked_views") / F.col("views"))
+
+
+def product_category_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Views, clicks and click costs per report-zone day and standard category of the product.
+
+    Rows are summed per product before they meet the categories, so a product
+    with many views costs one row a day; products without a category form a
+    group of their own.
+    """
+    log, src = read_raw_log(spark, root), Sources(spark, root)
+    one = lambda rows, kind: rows.select(TM.local_day_number("created_date").alias("stats_dttm"), "adver_id",
+                                         F.col("product_code").alias("pcode"), F.lit(kind).alias("click"), "cpoint")
+    rows = one(L.valid_views(log), 0).unionByName(one(L.valid_clicks(log), 1))
+    clicked = F.col("click") == 1
+    products = rows.groupBy("stats_dttm", "adver_id", "pcode").agg(
+        F.count(F.when(~clicked, 1)).alias("views"), F.count(F.when(clicked, 1)).alias("clicks"),
+        F.sum(F.when(clicked, F.col("cpoint"))).alias("cost"))
+    categories = (DM.product_standard_categories(src.product_category, src.standard_category)
+                  .select("adver_id", "pcode", "first_cate", "second_cate").distinct())
+    out = products.join(categories, ["adver_id", "pcode"], "left").groupBy("stats_dttm", "first_cate", "second_cate").agg(
+        F.sum("views").alias("views"), F.sum("clicks").alias("clicks"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(23,2)").alias("cost"))
+    return (out.withColumn("ctr", F.when(F.col("views") > 0, F.col("clicks") / F.col("views")))
+            .withColumn("cost_per_click", F.when(F.col("clicks") > 0, F.col("cost").cast("double") / F.col("clicks"))))
+
+
 # ------------------------------------------------------------------ labelled log
 
 def _labelled(spark: SparkSession, root: str, **kwargs):
