@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ctrforge.llm.bloom import flag_possible
 from ctrforge.llm.components import components
 from ctrforge.llm.tables import row_keys, salted_lookup, text_steps
 from ctrforge.llm.wordhash import mix, shingle_sets
@@ -36,9 +37,9 @@ SPARE_GROUPS = 0.1
 #: Documents from which frequent shingles are counted, and the share of them that makes one frequent.
 FREQUENT_SAMPLE, FREQUENT_SHARE = 5000, 0.001
 #: Signatures that one task packs, and that one part of their domain holds, about.
-PART_SIGNATURES = 1 << 20
+PART_SIGNATURES = 1 << 19
 #: Set elements per block of sets that one task compares with another block.
-BLOCK_ELEMENTS = 1 << 20
+BLOCK_ELEMENTS = 1 << 19
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
 
@@ -286,7 +287,9 @@ def _true_links(rows: DataFrame, sets: DataFrame, words: int, percent: int) -> D
               .withColumn("bin", F.when(F.col("blocks") > 1, F.col("cluster"))
                           .otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins))))
               .select("id_key", "text_key", "cluster", "node", "blocks", "own", "bin"))
-    return (rows.select("id_key", "text_key", "text").join(places, ["id_key", "text_key"])
+    # most texts are in no cluster and stay where they are
+    texts = flag_possible(rows.select("id_key", "text_key", "text"), sets, ["id_key", "text_key"]).where("possible").drop("possible")
+    return (texts.join(places, ["id_key", "text_key"])
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("cluster", "node", "text", "bin", "blocks", F.least("own", "other").alias("low"),
                     F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"))
@@ -344,10 +347,14 @@ def keep_one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: st
     The smallest id stays, a null id only without any other. Rows without
     shingles stay.
     """
-    found = stage(jaccard_components(docs, id_col, text_col, shingle_words, percent))
-    row = F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key")
-    kept = (found.where("class is not null").groupBy("class").agg(F.min(row).alias("row")).select("row.id", "row.text_key")
-            .union(found.where("class is null").select("id", "text_key").distinct())
-            .select(F.xxhash64("id").alias("_id_key"), F.col("text_key").alias("_text_key")))
+    found = stage(jaccard_components(docs, id_col, text_col, shingle_words, percent).where("class is not null")
+                  .select("class", "id", "text_key").distinct()
+                  .withColumn("row", F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key")))
+    lowest = found.groupBy("class").agg(F.min("row").alias("low"), F.count("*").alias("members")).where("members > 1")
     keys = [key.alias(f"_{name}") for key, name in zip(row_keys(id_col, text_col), ("id_key", "text_key"))]
-    return docs.select("*", *keys).join(kept, ["_id_key", "_text_key"], "left_semi").select(*docs.columns)
+    dropped = stage(salted_lookup(found, lowest, "class", F.col("text_key")).where("row != low")
+                    .select(F.xxhash64("id").alias("_id_key"), F.col("text_key").alias("_text_key")))
+    # few rows may have to go, and only these are shuffled with their texts
+    flagged = flag_possible(docs.select("*", *keys), dropped, ["_id_key", "_text_key"], "_possible")
+    return (flagged.where("not _possible").union(flagged.where("_possible").join(dropped, ["_id_key", "_text_key"], "left_anti")
+                                                 .select(*flagged.columns)).select(*docs.columns))

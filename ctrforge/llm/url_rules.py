@@ -3,8 +3,8 @@
 A listed entry covers its host and all subdomains, and all paths that start with
 its own. Every URL therefore stands for several canonical URLs that might be
 listed: the ends of its host combined with the beginnings of its path. A blocked
-Bloom filter of the list, each block one 64-bit word, passes the possible ones,
-so that only those leave the scan; an exact hash join with the list then removes
+Bloom filter of the list passes the possible ones, so that only those leave the
+scan; an exact hash join with the list then removes
 the false positives, and the longest listed entry decides.
 """
 
@@ -13,15 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ctrforge.llm.bloom import flag_possible
 from ctrforge.llm.tables import salted_lookup
 from ctrforge.sources.store import stage
 
-#: Filter bits for each listed entry, and the bits that one entry sets in its block.
-BITS_PER_ENTRY, BITS_SET = 16, 4
-#: Blocks of the broadcast filter at most; a longer list passes more false positives, which the join removes.
-MOST_BLOCKS = 1 << 20
-
-
 def url_host(url: Column) -> Column:
     """What follows the first :// up to /, ?, # or the end, in small letters; else empty."""
     return _small_letters(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
@@ -37,25 +32,6 @@ def _small_letters(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _block(entry: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(entry), F.lit(blocks))
-
-
-def _bits(entry: Column) -> Column:
-    """A word with BITS_SET bits, or fewer where they meet, chosen by a second hash."""
-    second = F.xxhash64(entry, F.lit("bits"))
-    bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(second, 6 * k).bitwiseAND(63).cast("int"))
-    bits = bit(0)
-    for k in range(1, BITS_SET):
-        bits = bits.bitwiseOR(bit(k))
-    return bits
-
-
-def bloom_filter(entries: DataFrame, blocks: int) -> DataFrame:
-    """(block, bits) of a blocked Bloom filter of the column `entry`; at most `blocks` rows."""
-    return entries.groupBy(_block(F.col("entry"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("entry"))).alias("bits"))
-
-
 def _listed(rules: DataFrame) -> DataFrame:
     """One row per entry of the list, with its number of host labels and its path's length."""
     entry = F.concat(_small_letters(F.col("host")), F.col("path"))
@@ -83,17 +59,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
                         url_path(F.col(url_col)).alias("path")).withColumn("address", address)
     if not shapes:
         return rows.select("id", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(unlisted).alias("verdict"))
-    wanted = -(-sum(shape["count"] for shape in shapes) * BITS_PER_ENTRY // 64)
-    blocks = min(1 << (wanted - 1).bit_length(), MOST_BLOCKS)
     part = lambda labels, length: F.when(
         (F.size(F.split("host", r"\.")) >= labels) & (F.char_length("path") >= length),
         F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length)))
     parts = F.array_compact(F.array(*(part(shape["labels"], shape["path_length"]) for shape in shapes)))
-    possible = rows.select("address", F.explode(parts).alias("entry")).withColumn("block", _block(F.col("entry"), blocks))
-    # at most MOST_BLOCKS rows of two numbers
-    possible = possible.join(F.broadcast(bloom_filter(rules, blocks)), "block")
-    possible = stage(possible.where(F.col("bits").bitwiseAND(_bits(F.col("entry"))) == _bits(F.col("entry")))
-                     .select("address", "entry").distinct())
+    possible = flag_possible(rows.select("address", F.explode(parts).alias("entry")), rules, ["entry"])
+    possible = stage(possible.where("possible").select("address", "entry").distinct())
     met = possible.select("entry").distinct().join(rules.select("entry", "verdict"), "entry")
     longest = F.max_by(F.struct(F.col("entry").alias("rule"), "verdict"),
                        F.struct(F.char_length("entry"), F.char_length(F.substring_index("entry", "/", 1))))

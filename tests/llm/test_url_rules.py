@@ -1,6 +1,6 @@
 import random
 
-from ctrforge.llm import url_rules
+from ctrforge.llm import bloom
 from ctrforge.llm.url_rules import judge_urls
 
 RULES = "host string, path string, verdict string"
@@ -38,7 +38,7 @@ def test_matches_a_plain_search_with_a_crowded_filter(spark, monkeypatch):
         rule = max(fits)[2] if fits else None
         expected.append((host, start, rule, verdicts.get(rule, "block")))
     for most in (1, 1 << 20):
-        monkeypatch.setattr(url_rules, "MOST_BLOCKS", most)
+        monkeypatch.setattr(bloom, "MOST_BLOCKS", most)
         found = judged(spark, [f"http://{host}{start}" for host, start in places], rules, unlisted="block")
         assert found == expected
 
