@@ -84,7 +84,8 @@ def components(links: DataFrame) -> DataFrame:
     The component is its smallest node. Links from a node to itself are ignored;
     null ends too. An empty table gives an empty result.
     """
-    links = links.toDF("a", "b").where("a != b")
+    # stored first: links often come from a Python step, and two in one task need twice the memory
+    links = stage(links.toDF("a", "b").where("a != b"))
     links = stage(links.mapInArrow(_local_stars, links.schema).distinct())
     total = None
     while True:
