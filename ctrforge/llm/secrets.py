@@ -1,10 +1,10 @@
 """Find secrets in texts: fixed patterns, and character Markov models for other random strings.
 
 Three patterns find assignments, access keys and long hexadecimal numbers. Other
-long tokens that mix letters and digits are scored by two first-order Markov
-chains over characters, one learnt from random strings and one from ordinary
-identifiers; the ratio of the two likelihoods decides. Everything is a column
-expression, and only the table of letter pairs reaches the driver.
+long tokens are scored by two first-order Markov chains over characters, one
+learnt from random strings and one from ordinary identifiers; the ratio of the two
+likelihoods decides. Everything is a column expression, and only the table of
+letter pairs reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
-#: A whole token of 20 characters or more with a digit after any other characters.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
+#: A whole token of 20 characters or more; shorter random strings look too much like names.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+WORD = r"[A-Za-z]{2,}"
+#: Numbers that end some of the identifiers made for training.
+NUMBERS = ("", "", "", "2", "v2", "_id_1", "64", "2024")
 #: Kinds in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex", "random")
 LETTERS = string.ascii_letters + string.digits + "+/_=-"
@@ -70,28 +72,39 @@ def fit_letter_pairs(samples: DataFrame) -> list[float]:
 def labelled_tokens(docs: DataFrame, text_col: str = "text", most_docs: int = 5000) -> DataFrame:
     """(token, random) from about `most_docs` documents.
 
-    What the fixed patterns find is random; identifiers of six letters or more
-    in the other documents are ordinary.
+    Random strings are digests of the documents in base 64 and base 36, and what
+    the fixed patterns find. Ordinary ones are three neighbouring words joined as
+    program code joins them (my_three_words, MyThreeWords, my-three-words or
+    /my/three/words), some with a number at the end.
     """
     share = most_docs / max(docs.count(), 1)
-    chosen = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < share * (1 << 30)).select(F.col(text_col).alias("text"))
-    caught = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)),
-                                       F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)),
-                                       F.regexp_extract_all("text", F.lit(HEX), F.lit(0))))
-    tokens = chosen.select("text", caught.alias("caught"))
-    ordinary = tokens.where(F.size("caught") == 0).select(
-        F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("token"), F.lit(False).alias("random"))
-    return tokens.select(F.explode("caught").alias("token"), F.lit(True).alias("random")).union(ordinary)
+    chosen = (docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < share * (1 << 30))
+              .select(F.col(text_col).alias("text"), F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)).alias("words")))
+    digest = F.sha2("text", 256)
+    short = F.concat(*(F.lower(F.conv(F.substring(digest, at, 12), 16, 36)) for at in (1, 13, 25)))
+    random = F.concat(F.array(F.regexp_replace(F.base64(F.unhex(digest)), "=", ""), short),
+                      F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)))
+
+    def joined(at: Column) -> Column:
+        three = F.slice("words", at * 3 + 1, 3)
+        camel = F.array_join(F.transform(three, F.initcap), "")
+        styles = F.array(F.lower(F.array_join(three, "_")), F.upper(F.array_join(three, "_")), camel,
+                         F.array_join(three, "-"), F.concat(F.lit("/"), F.array_join(three, "/")))
+        pick = lambda some, number: F.get(some, (number % F.size(some)).cast("int"))
+        return F.concat(pick(styles, at), pick(F.array(*map(F.lit, NUMBERS)), F.floor(at / 5)))
+    names = F.transform(F.sequence(F.lit(0), F.floor(F.size("words") / 3).cast("int") - 1), joined)
+    return (chosen.select(F.explode(random).alias("token"), F.lit(True).alias("random"))
+            .union(chosen.where(F.size("words") >= 3).select(F.explode(names), F.lit(False))))
 
 
 def find_secrets(docs: DataFrame, ratio: list[float], id_col: str = "doc_id", text_col: str = "text",
-                 least: float = 5.0) -> DataFrame:
+                 least: float = 1.25) -> DataFrame:
     """(id, spans) for every row of `docs`: spans (start, kind, end) sorted by start, then kind.
 
     `kind` is a position in KINDS; positions count code points, the end is
     exclusive. Assignments need a value of 12 characters or more, access keys 18
     characters, hexadecimal numbers 16. A random string needs a log-likelihood
-    ratio of `least` and touches no other span. Null texts count as empty.
+    ratio of `least` for each pair of letters and touches no other span. Null texts count as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     fixed = F.concat(
@@ -102,7 +115,7 @@ def find_secrets(docs: DataFrame, ratio: list[float], id_col: str = "doc_id", te
 
     def unlike_words(token: Column) -> Column:
         steps = F.sequence(F.lit(1), F.char_length(token) - 1)
-        return F.aggregate(steps, F.lit(0.0), lambda total, at: total + F.element_at(table, _pair(token, at))) >= least
+        return F.aggregate(steps, F.lit(0.0), lambda total, at: total + F.element_at(table, _pair(token, at))) >= least * F.size(steps)
     free = lambda span: ~F.exists("fixed", lambda one: (one["start"] < span["end"]) & (span["start"] < one["end"]))
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .withColumn("fixed", fixed)
