@@ -19,6 +19,7 @@ import string
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,12 +110,10 @@ def fingerprints(texts: pa.Array) -> list[str]:
     return [one.decode("ascii") for one in found]
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    """Column form of `fingerprints`."""
+def _fingerprint_series(texts: pd.Series) -> pd.Series:
     array = pa.array(texts, pa.string(), from_pandas=True)
-    sizes = np.cumsum([len(text or "") for text in array.to_pylist()])
-    cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 8 * STEP_BYTES), side="right"))
+    sizes = np.cumsum(pc.binary_length(array).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 2 * STEP_BYTES), side="right"))
     edges = np.unique([0, *cuts, len(array)])
     return pd.Series([one for lo, hi in zip(edges[:-1], edges[1:]) for one in fingerprints(array[lo:hi])], dtype=object)
 
@@ -129,10 +128,31 @@ def _alike(one: str | None, other: str | None) -> float:
     return max(0.0, (share - 1 / 64) / (1 - 1 / 64))
 
 
+@F.pandas_udf(T.StringType())
+def fingerprint(texts: pd.Series) -> pd.Series:
+    """Column form of `fingerprints`."""
+    return _fingerprint_series(texts)
+
+
+def _likeness_series(one: pd.Series, other: pd.Series) -> pd.Series:
+    return pd.Series([_alike(a, b) for a, b in zip(one, other)], dtype=float)
+
+
 @F.pandas_udf(T.DoubleType())
 def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     """Share of the two walks that agrees, from 0 to 1, less what chance gives; 1 for equal fingerprints."""
-    return pd.Series([_alike(a, b) for a, b in zip(one, other)], dtype=float)
+    return _likeness_series(one, other)
+
+
+@F.pandas_udf(T.StructType([T.StructField("fingerprint", T.StringType()), T.StructField("near_text", T.DoubleType()),
+                            T.StructField("near_other", T.DoubleType())]))
+def compare_fingerprint(prints: pd.Series, texts: pd.Series, others: pd.Series) -> pd.DataFrame:
+    """The fingerprint of a text, and the likeness of a known fingerprint to it and to another one.
+
+    One Python step does what `fingerprint` and `likeness` would need two for.
+    """
+    found = _fingerprint_series(texts)
+    return pd.DataFrame({"fingerprint": found, "near_text": _likeness_series(prints, found), "near_other": _likeness_series(prints, others)})
 
 
 def _forest(ids: list[int], prints: list[str], least: float) -> list[tuple[int, int]]:
