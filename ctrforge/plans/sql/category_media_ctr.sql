@@ -17,17 +17,7 @@ WITH c AS (
   FROM ad_log l
   WHERE log_type = 'V' AND ad_campaign <> '' AND ad_type <> '' AND remote_ip <> ''
 ), lab AS (
-  SELECT v.*, coalesce(k.k, 0) AS k,
-         CAST(strftime(v.created_date AT TIME ZONE 'Asia/Seoul', '%Y%m%d') AS INTEGER) AS stats_dttm,
-         CAST(hour(v.created_date AT TIME ZONE 'Asia/Seoul') AS INTEGER) AS stats_hh,
-         CASE WHEN ad_product IN ('mba', 'nor', 'banner', 'mbw') THEN '01'
-              WHEN ad_product IN ('sky', 'mbb', 'sky_m') THEN '02'
-              WHEN ad_product IN ('ico', 'ico_m') THEN '03'
-              WHEN ad_product IN ('scn') THEN '04'
-              WHEN ad_product IN ('nct', 'mct') THEN '05'
-              WHEN ad_product IN ('pnt', 'mnt') THEN '07' ELSE 'null' END AS advrts_prdt_code,
-         CASE WHEN platform IN ('web', 'w', 'W') THEN '01'
-              WHEN platform IN ('mobile', 'm', 'M') THEN '02' ELSE 'null' END AS pltfom_tp_code
+  SELECT v.*, coalesce(k.k, 0) AS k
   FROM v
   JOIN active a ON a.h = v.h AND a.inventory_id = v.inventory_id
   LEFT JOIN k ON k.inventory_id = v.inventory_id AND k.ad_campaign = v.ad_campaign
