@@ -8,9 +8,10 @@ linked sets differ in at most one partition of some group, so one pair of its
 partitions is equal in both. Every set emits a signature for each pair of
 partitions in each group, and sets that share none cannot be linked.
 
-Signatures only find clusters of sets that may be linked. Inside a cluster the
-sets themselves are compared, in blocks of bounded size, and connected
-components of the true links give the classes. Equal sets are one node from the
+Signatures only find clusters of sets that may be linked. Large clusters are first
+split by short sketches of the sets, which rule out most links without the texts.
+Inside a cluster the sets themselves are compared, in blocks of bounded size, and
+connected components of the true links give the classes. Equal sets are one node from the
 start, so exact copies cost nothing after the first scan.
 """
 
@@ -37,9 +38,11 @@ SPARE_GROUPS = 0.1
 #: Documents from which frequent shingles are counted, and the share of them that makes one frequent.
 FREQUENT_SAMPLE, FREQUENT_SHARE = 5000, 0.001
 #: Signatures that one task packs, and that one part of their domain holds, about.
-PART_SIGNATURES = 1 << 19
+PART_SIGNATURES = 1 << 18
 #: Set elements per block of sets that one task compares with another block.
 BLOCK_ELEMENTS = 1 << 19
+#: Sketches per block that one task compares with another block.
+BLOCK_SKETCHES = 1 << 14
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
 
@@ -223,18 +226,97 @@ def _frequent_shingles(rows: DataFrame, total: int, words: int) -> np.ndarray:
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _sketch(elements: np.ndarray) -> np.ndarray:
+    """4096 bits, each the parity of a set's elements in one part of the hash domain, as 64 words.
+
+    Two sketches cannot differ in more places than their sets do.
+    """
+    count = np.bincount((elements >> np.uint64(52)).astype(np.int64), minlength=4096)
+    return np.packbits(count.astype(np.uint8) & 1).view(np.uint64)
+
+
+def _sketch_rows(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_steps(batches, "text"):
+            values, offsets = shingle_sets(batch.column("text"), words)
+            keys = _set_keys(values, offsets).view(np.int64)
+            sketches = [_sketch(values[lo:hi]).tobytes() for lo, hi in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sketches, pa.binary())], ["node", "sketch"])
+    return run
+
+
+def _near_sketches(percent: int):
+    """Links that connect all sets of a group whose sketches allow a link, each looked for from the smaller set.
+
+    Only sets marked `lower` look for partners, and only across sides where `low` and `high` differ.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("size", "ascending"), ("node", "ascending")]).combine_chunks()
+        node, size, side, lower = (table[c].to_numpy() for c in ("node", "size", "side", "lower"))
+        across = table["low"][0].as_py() != table["high"][0].as_py()
+        fine = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, 64)
+        # parities of eight parts together, which rule out most pairs at an eighth of the cost
+        coarse = np.bitwise_xor.reduce(fine.reshape(-1, 8, 8), axis=1)
+        ends = np.searchsorted(size, size * 100 // percent, side="right")
+        label, links = np.arange(len(node)), []
+        for i in np.flatnonzero(lower).tolist():
+            near = np.arange(i + 1, ends[i])
+            for sketch in (coarse, fine):
+                others = sketch[i + 1:ends[i]] if sketch is coarse else sketch[near]
+                differ = np.bitwise_count(others ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                near = near[differ * (100 + percent) <= (size[near] + size[i]) * (100 - percent)]
+                near = near[(label[near] != label[i]) & ((side[near] != side[i]) | (not across))]
+            if len(near):
+                joined, first = np.unique(label[near], return_index=True)
+                links.append(np.stack([np.full(len(first), node[i]), node[near[first]]]))
+                label[np.isin(label, joined)] = label[i]
+        a, b = np.concatenate(links, axis=1) if links else np.empty((2, 0), dtype=np.int64)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _split_clusters(rows: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """`sets` with every cluster of more than one block split into those that sketches leave connected.
+
+    Sets that no sketch allows a link with leave the table. A set meets only sets
+    of its own range of sizes and the next one, as others are too large for a
+    link, and what is shuffled for it are 512 bytes, not its text.
+    """
+    totals = stage(sets.groupBy("cluster").agg(F.sum("size").alias("total")).where(F.col("total") > BLOCK_ELEMENTS))
+    large = stage(sets.join(totals.select("cluster"), "cluster").select(*sets.columns))
+    if large.isEmpty():
+        return sets
+    keys = ["id_key", "text_key"]
+    sketches = (flag_possible(rows.select(*keys, "text"), large, keys).where("possible").select("text")
+                .mapInArrow(_sketch_rows(words), "node long, sketch binary").dropDuplicates(["node"]))
+    # a little wider than the largest ratio of linked sizes, so that rounding cannot part linked sets
+    width = float(np.log(100 / percent) * 1.001)
+    band = F.floor(F.log(F.col("size").cast("double")) / width).cast("int")
+    ranged = large.select("node", "cluster", "size", F.explode(F.array(band, band - 1)).alias("range"),
+                          band.alias("band"))
+    blocks = F.ceil(F.col("members") / BLOCK_SKETCHES).cast("int")
+    counts = ranged.groupBy("cluster", "range").agg(F.count("*").alias("members"))
+    places = (ranged.join(counts, ["cluster", "range"]).withColumn("blocks", blocks)
+              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    links = (places.join(sketches, "node")
+             .select("cluster", "range", "node", "size", "sketch", (F.col("band") == F.col("range")).alias("lower"),
+                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.col("own").alias("side"))
+             .groupBy("cluster", "range", "low", "high").applyInArrow(_near_sketches(percent), "a long, b long"))
+    finer = components(links).withColumnRenamed("component", "cluster")
+    return stage(sets.join(totals, "cluster", "left_anti").select(*sets.columns)
+                 .union(large.drop("cluster").join(finer, "node").select(*sets.columns)))
+
+
 def _forest(nodes: list[int], side: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect what all links among `nodes` connect; only across sides if there are two.
 
-    Sets are ordered by size, so possible partners are neighbours. Each set has
-    4096 bits, the parity of its elements in as many parts of the hash domain.
-    They cannot differ in more places than the sets do, which rules out most
-    pairs; the rest are compared element by element.
+    Sets are ordered by size, so possible partners are neighbours. Sketches rule
+    out most pairs; the rest are compared element by element.
     """
     order = sorted(range(len(nodes)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
-    parity = np.stack([np.packbits(np.bincount((sets[i] >> np.uint64(52)).astype(np.int64), minlength=4096)
-                                   .astype(np.uint8) & 1).view(np.uint64) for i in order])
+    parity = np.stack([_sketch(sets[i]) for i in order])
     sides = np.array(side)[order]
     across = sides[0] != sides[-1] or len(np.unique(sides)) > 1
     label, links = np.arange(len(order)), []
@@ -327,7 +409,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                   .agg(F.min(F.struct("id_key", "text_key")).alias("one"), F.min("id").alias("low"),
                        F.first("n_shingles").alias("size"), F.count("*").alias("copies")))
     sets = stage(nodes.join(clusters, "node").select("node", "cluster", "size", "one.*"))
-    linked = components(_true_links(rows, sets, shingle_words, percent))
+    linked = components(_true_links(rows, _split_clusters(rows, sets, shingle_words, percent), shingle_words, percent))
 
     joined = stage(nodes.select("node", "low", "copies").join(linked, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")))
