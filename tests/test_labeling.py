@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from ctrforge.operators import labeling as L
+from ctrforge.plans import click_reports
 from ctrforge.plans import labelling as P
 
 from helpers import log_frame, log_row, utc
@@ -152,3 +153,10 @@ def test_views_of_one_key_are_joined_in_several_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(rows) == 600 and {r.copies for r in rows} == {5}
     assert len({r.task for r in rows}) > 1
+
+
+def test_budget_usage_of_an_hour_without_views(spark, scratch):
+    """Five clicks make the inventory active, but nobody saw it."""
+    log_frame(spark, [log_row("C", at=utc(2024, 5, 1, 10, m)) for m in range(5)]).write.parquet(f"{scratch}/ad_log.parquet")
+    row = click_reports.budget_usage_by_hour(spark, scratch).first()
+    assert (row.active_inventories, row.attributed_rows, row.kept_rows, row.kept_share) == (1, 0, 0, None)
