@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ctrforge.functions import codes as C
 from ctrforge.functions import time as TM
+from ctrforge.functions.hashing import content_digest
 from ctrforge.functions.hashing import md5_bucket
 from ctrforge.operators import dimensions as DM
 from ctrforge.operators import geo as G
@@ -49,8 +50,13 @@ def daily_distinct_inventories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, distinct row contents and repeats per UTC day (NULL equals NULL)."""
-    groups = _log(spark, root).groupBy(_utc_day().alias("day"), *RAW_LOG_COLUMNS).agg(
+    """Rows, distinct row contents and repeats per UTC day (NULL equals NULL).
+
+    Rows are compared by a digest of all their columns, a small part of their
+    size, so that a task can hold the distinct ones of its input.
+    """
+    text = [(F.unix_micros(c) if c == "created_date" else F.col(c)).cast("string") for c in RAW_LOG_COLUMNS]
+    groups = _log(spark, root).groupBy(_utc_day().alias("day"), content_digest(*text).alias("content")).agg(
         F.count(F.lit(1)).alias("n"))
     out = groups.groupBy("day").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
