@@ -160,3 +160,13 @@ def test_budget_usage_of_an_hour_without_views(spark, scratch):
     log_frame(spark, [log_row("C", at=utc(2024, 5, 1, 10, m)) for m in range(5)]).write.parquet(f"{scratch}/ad_log.parquet")
     row = click_reports.budget_usage_by_hour(spark, scratch).first()
     assert (row.active_inventories, row.attributed_rows, row.kept_rows, row.kept_share) == (1, 0, 0, None)
+
+
+def test_budget_leaves_labelled_rows_in_place(spark):
+    """The chosen inventories reach the rows by a broadcast, so the rows themselves are not shuffled."""
+    rows = [(10, name, clicks, 3) for name, clicks in (("a", 9), ("b", 7), ("c", 7), ("d", 5))]
+    labelled = spark.createDataFrame(rows, "hour int, media_script_no string, clicks long, copies long").withColumn("wide", F.lit("x"))
+    kept = L.apply_budget(labelled, max_rows=4)
+    assert sorted(r.media_script_no for r in kept.collect()) == ["a", "b"]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
