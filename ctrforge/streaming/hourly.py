@@ -11,7 +11,8 @@ per row, not per micro-batch, so results do not depend on batch sizes:
   the maximum before each block comes from a running maximum over the block
   maxima (one small row per block) and the maximum carried from earlier
   batches, and the maximum before each row inside its block from a window
-  over that block alone.
+  over that block alone. Only blocks whose smallest timestamp could be late
+  need that window; the rows of all others stay where they are.
 
 Every micro-batch goes through ``foreachBatch`` and writes only partitions
 keyed by its own batch id, with overwrite. A batch replayed after a restart
@@ -35,14 +36,16 @@ from ctrforge.sources import store
 
 LATENESS = timedelta(days=11)
 BLOCK_ROWS = 1 << 20
+#: Bytes of the files that one batch reads where their number is not given.
+BATCH_BYTES = 2 << 30
 STREAM_LABEL_COLUMNS = ["log_dttm", "stats_dttm", "stats_hh", "stats_minute", "media_script_no", "site_code",
                         "adver_id", "advrts_tp_code", "remote_ip", "click_yn"]
 
 
-def read_log_stream(spark: SparkSession, path_glob: str, files_per_trigger: int = 1) -> DataFrame:
-    """The raw log as a stream with its file-order key columns."""
-    stream = (spark.readStream.schema(RAW_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(path_glob))
+def read_log_stream(spark: SparkSession, path_glob: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The raw log as a stream with its file-order key columns; batches of BATCH_BYTES where `files_per_trigger` is None."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(RAW_LOG_SCHEMA).option(*limit).parquet(path_glob)
     return stream.select(*RAW_LOG_COLUMNS, F.col("_metadata.file_modification_time").alias("_mtime"),
                          F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
@@ -56,17 +59,19 @@ def flag_late(batch: DataFrame, carried_max: int | None, allowance: timedelta =
     """Add ``late`` to each row of a batch, given the largest timestamp of earlier batches in epoch microseconds."""
     blocked = batch.withColumn("_block", F.floor(F.col("_row") / BLOCK_ROWS))
     block_order = ["_mtime", "_file", "_block"]
-    blocks = blocked.groupBy(*block_order).agg(F.max("created_date").alias("_block_max"))
+    blocks = blocked.groupBy(*block_order).agg(F.max("created_date").alias("_block_max"), F.min("created_date").alias("_block_min"))
     # one row per block of a million rows: a small table, ordered once
     before_block = Window.orderBy(*block_order).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before_block", F.max("_block_max").over(before_block)).drop("_block_max")
-    in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    rows = blocked.join(blocks, block_order, "inner").withColumn("_before_row", F.max("created_date").over(in_block))
+    blocks = blocks.withColumn("_before_block", F.max("_block_max").over(before_block))
     carried = F.timestamp_micros(F.lit(carried_max).cast("long"))
-    before = F.greatest(carried, F.col("_before_block"), F.col("_before_row"))
-    late = F.coalesce(F.col("created_date") < before - F.expr(f"INTERVAL {int(allowance.total_seconds())} SECONDS"),
-                      F.lit(False))
-    return rows.withColumn("late", late).drop("_block", "_before_block", "_before_row")
+    is_late = lambda at, *before: F.coalesce(
+        F.col(at) < F.greatest(carried, *before) - F.expr(f"INTERVAL {int(allowance.total_seconds())} SECONDS"), F.lit(False))
+    blocks = blocks.select(*block_order, "_before_block", is_late("_block_min", "_before_block", "_block_max").alias("_mixed"))
+    rows = blocked.join(F.broadcast(blocks), block_order)
+    in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    mixed = rows.where("_mixed").withColumn("_before_row", F.max("created_date").over(in_block))
+    flagged = mixed.withColumn("late", is_late("created_date", "_before_block", "_before_row")).drop("_before_row")
+    return rows.where("not _mixed").withColumn("late", F.lit(False)).unionByName(flagged).drop("_block", "_before_block", "_mixed")
 
 
 MAX_SEEN_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType())])
@@ -115,10 +120,9 @@ class StreamState:
 def _prepare_batch(state: StreamState, batch: DataFrame, batch_id: int) -> DataFrame:
     """Flag late rows of a batch, record the new running maximum, return the non-late rows."""
     carried = state.carried_max(batch_id)
-    flagged = store.stage(flag_late(batch, carried, state.allowance))
-    state.write_batch("max_seen", flagged.agg(F.greatest(F.unix_micros(F.max("created_date")), F.lit(carried).cast("long"))
+    state.write_batch("max_seen", batch.agg(F.greatest(F.unix_micros(F.max("created_date")), F.lit(carried).cast("long"))
                                                .alias("max_micros")), batch_id)
-    return flagged.where(~F.col("late")).select(*RAW_LOG_COLUMNS)
+    return flag_late(batch, carried, state.allowance).where(~F.col("late")).select(*RAW_LOG_COLUMNS)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -136,15 +140,12 @@ COUNT_SCHEMA = T.StructType([T.StructField("hour", T.TimestampType()), T.StructF
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
     """Valid views and clicks per UTC hour and inventory of non-late rows."""
-    views = L.valid_views(rows, require_inventory=True).select(
-        TM.utc_hour("created_date").alias("hour"), "inventory_id", F.lit(1).alias("v"), F.lit(0).alias("c"))
-    clicks = L.valid_clicks(rows).select(
-        TM.utc_hour("created_date").alias("hour"), "inventory_id", F.lit(0).alias("v"), F.lit(1).alias("c"))
-    return views.unionByName(clicks).groupBy("hour", "inventory_id").agg(
-        F.sum("v").cast("long").alias("views"), F.sum("c").cast("long").alias("clicks"))
+    view, click = L.is_valid_view(require_inventory=True), L.is_valid_click()
+    return rows.where(view | click).groupBy(TM.utc_hour("created_date").alias("hour"), "inventory_id").agg(
+        F.count(F.when(view, 1)).alias("views"), F.count(F.when(click, 1)).alias("clicks"))
 
 
-def run_hourly_counts(spark: SparkSession, log_path: str, folder: str, files_per_trigger: int = 1,
+def run_hourly_counts(spark: SparkSession, log_path: str, folder: str, files_per_trigger: int | None = 1,
                       allowance: timedelta = LATENESS) -> StreamState:
     """Stream the raw log and store per-batch hourly view and click counts."""
     state = StreamState(spark, folder, allowance)
@@ -177,6 +178,9 @@ def ctr_from_counts(counts: DataFrame) -> DataFrame:
 PENDING_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("hour_id", T.LongType()),
                                                        T.StructField("batch_id", T.LongType())])
 
+#: What labels are made from; the pending table stores no other column, and those read as NULL.
+PENDING_COLUMNS = ["log_type", "inventory_id", "ad_campaign", "ad_type", "adver_id", "remote_ip", "created_date"]
+
 
 def hour_id(ts) -> F.Column:
     """Hours since the epoch: the pending table's partition key."""
@@ -195,7 +199,7 @@ def _labels_for_hours(state: StreamState, hours: list[int], batch_dttm, min_clic
     # a partition filter: only the pending rows of these hours are read
     pending = state.read("pending", PENDING_SCHEMA).where(F.col("hour_id").isin(needed)).select(*RAW_LOG_COLUMNS)
     moments = [datetime.fromtimestamp(h * 3600, tz=timezone.utc) for h in hours]
-    copies = L.labelled_copies(pending, batch_dttm, moments, min_clicks)
+    copies = L.labelled_views(pending, batch_dttm, moments, min_clicks)
     return expand_copies(copies.select(*STREAM_LABEL_COLUMNS, "copies")).select(*STREAM_LABEL_COLUMNS)
 
 
@@ -209,7 +213,7 @@ def _forget_hours(state: StreamState, through: int | None) -> None:
 
 
 def run_labelling_stream(spark: SparkSession, log_path: str, folder: str, min_clicks: int = L.MIN_CLICKS,
-                         files_per_trigger: int = 1, allowance: timedelta = LATENESS) -> StreamState:
+                         files_per_trigger: int | None = 1, allowance: timedelta = LATENESS) -> StreamState:
     """Stream the raw log; store each hour's labelled views once the hour after it has closed.
 
     Non-late valid views and clicks are kept per hour in a pending table. The
@@ -225,7 +229,7 @@ def run_labelling_stream(spark: SparkSession, log_path: str, folder: str, min_cl
         before = state.closed_before(batch_id)
         _forget_hours(state, before)
         rows = _prepare_batch(state, batch, batch_id)
-        keep = L.valid_views(rows).unionByName(L.valid_clicks(rows))
+        keep = rows.where(L.is_valid_view() | L.is_valid_click()).select(*PENDING_COLUMNS)
         state.write_batch("pending", keep.withColumn("hour_id", hour_id(F.col("created_date"))), batch_id,
                           by=["hour_id"])
         now = state.closed_before(batch_id + 1)

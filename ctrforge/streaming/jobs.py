@@ -17,15 +17,18 @@ from ctrforge.streaming import hourly as H
 
 
 def stream_active_inventories(spark: SparkSession, root: str, min_clicks: int = L.MIN_CLICKS) -> DataFrame:
-    state = H.run_hourly_counts(spark, table_path(root, "ad_log"), D.output_path(spark, root, "stream_hourly_counts"))
+    state = H.run_hourly_counts(spark, table_path(root, "ad_log"), D.output_path(spark, root, "stream_hourly_counts"),
+                                files_per_trigger=None)
     return H.active_from_counts(H.final_counts(state), min_clicks)
 
 
 def stream_hourly_ctr(spark: SparkSession, root: str) -> DataFrame:
-    state = H.run_hourly_counts(spark, table_path(root, "ad_log"), D.output_path(spark, root, "stream_hourly_counts"))
+    state = H.run_hourly_counts(spark, table_path(root, "ad_log"), D.output_path(spark, root, "stream_hourly_counts"),
+                                files_per_trigger=None)
     return H.ctr_from_counts(H.final_counts(state))
 
 
 def label_views_stream(spark: SparkSession, root: str) -> DataFrame:
-    state = H.run_labelling_stream(spark, table_path(root, "ad_log"), D.output_path(spark, root, "stream_labels"))
+    state = H.run_labelling_stream(spark, table_path(root, "ad_log"), D.output_path(spark, root, "stream_labels"),
+                                    files_per_trigger=None)
     return H.current_labels(state)

@@ -6,7 +6,9 @@ from datetime import timedelta
 import pytest
 
 from ctrforge.plans import labelling as P
+from ctrforge.plans.defaults import output_path
 from ctrforge.streaming import hourly as H
+from ctrforge.streaming import jobs
 
 from helpers import log_frame, log_row, utc
 
@@ -125,3 +127,16 @@ def test_copies_far_ahead_of_their_originals_are_not_late_by_default(spark, scra
     rows = [log_row("C", at=utc(2024, 5, 11, 9))] + [log_row("C", at=utc(2024, 5, 1, 10)) for _ in range(3)]
     state = H.run_hourly_counts(spark, write_files(spark, scratch, [rows]), scratch + "/s")
     assert sorted(r.clicks for r in H.final_counts(state).collect()) == [1, 3]
+
+
+def test_entry_points_read_many_small_files_in_one_batch(spark, scratch):
+    """Made-up log of twelve files; a batch for each would take twelve times as long."""
+    rows = traffic()[:-3]
+    write_files(spark, scratch, [rows[i:i + 4] for i in range(0, len(rows), 4)])
+    os.rename(f"{scratch}/log", f"{scratch}/ad_log.parquet")
+    labels = jobs.label_views_stream(spark, scratch).select(*H.STREAM_LABEL_COLUMNS)
+    assert Counter(tuple(r) for r in labels.collect()) == Counter(tuple(r) for r in P.labelled_rows(
+        log_frame(spark, rows), utc(2030, 1, 1), None, max_rows=None, sample_size=None).select(*H.STREAM_LABEL_COLUMNS).collect())
+    assert sum(r.views for r in jobs.stream_hourly_ctr(spark, scratch).collect()) == 24
+    for name in ("stream_labels", "stream_hourly_counts"):
+        assert H.StreamState(spark, output_path(spark, scratch, name)).next_batch() == 1
