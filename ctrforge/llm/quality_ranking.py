@@ -21,13 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctrforge.llm.tables import sample_per_label, text_steps
+from ctrforge.llm.bloom import flag_possible
+from ctrforge.llm.tables import text_steps
 from ctrforge.llm.wordhash import shingle_sets, utf8_view, word_hashes
+from ctrforge.sources.store import stage
 
 BITS = 11
 #: Trigram shares are small numbers; this brings them to the scale of the steps.
 SHARE_SCALE = 30.0
 _STEPS = 12
+#: Features of a text.
+WIDTH = (1 << BITS) + 2 * _STEPS
+#: Documents that one fit takes at least, where there are as many, and its pairs for each.
+BLOCK_DOCUMENTS, PAIRS_PER_DOCUMENT = 3000, 5
 
 
 @dataclass(frozen=True)
@@ -61,19 +67,18 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_steps(batches, "text"):
-        grams, offsets = _grams(batch.column("text"))
-        sizes = np.diff(offsets) - 2
-        table = np.zeros((batch.num_rows, (1 << BITS) + 2 * _STEPS), dtype=np.float32)
-        for i in range(batch.num_rows):
-            count = np.bincount(grams[offsets[i]:offsets[i] + sizes[i]], minlength=1 << BITS)
-            table[i, :1 << BITS] = SHARE_SCALE * count / max(sizes[i], 1)
-        length, new = _steps(batch.column("text"), sizes)
-        table[np.arange(len(table)), (1 << BITS) + length] = 1
-        table[np.arange(len(table)), (1 << BITS) + _STEPS + new] = 1
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([row.tobytes() for row in table], pa.binary())],
-                                         names=["label", "features"])
+def _features(texts: pa.Array) -> np.ndarray:
+    """One row of features per text."""
+    grams, offsets = _grams(texts)
+    sizes = np.diff(offsets) - 2
+    table = np.zeros((len(texts), WIDTH), dtype=np.float32)
+    for i in range(len(texts)):
+        count = np.bincount(grams[offsets[i]:offsets[i] + sizes[i]], minlength=1 << BITS)
+        table[i, :1 << BITS] = SHARE_SCALE * count[:1 << BITS] / max(sizes[i], 1)
+    length, new = _steps(texts, sizes)
+    table[np.arange(len(table)), (1 << BITS) + length] = 1
+    table[np.arange(len(table)), (1 << BITS) + _STEPS + new] = 1
+    return table
 
 
 def fit_pairs(features: np.ndarray, preferred: np.ndarray, rejected: np.ndarray,
@@ -92,47 +97,89 @@ def fit_pairs(features: np.ndarray, preferred: np.ndarray, rejected: np.ndarray,
     return weights
 
 
+def _fit_block(features: np.ndarray, label: np.ndarray, seed: int) -> tuple[np.ndarray, int]:
+    """(weights, documents used) of one block, every document in some pairs; no documents without both labels."""
+    good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
+    if not len(good) or not len(bad):
+        return np.zeros(WIDTH), 0
+    draw, pairs = np.random.default_rng(seed), PAIRS_PER_DOCUMENT * max(len(good), len(bad))
+    dealt = lambda rows: draw.permutation(np.resize(draw.permutation(rows), pairs))
+    return fit_pairs(features, dealt(good), dealt(bad)), len(label)
+
+
+def _block_weights(seed: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, used, waiting, labels = np.zeros(WIDTH), 0, [], []
+
+        def fit(rows: int) -> None:
+            nonlocal total, used, waiting, labels
+            features, label = np.concatenate(waiting), np.concatenate(labels)
+            weights, count = _fit_block(features[:rows], label[:rows], seed)
+            total, used = total + weights * count, used + count
+            waiting, labels = [features[rows:]], [label[rows:]]
+        for batch in text_steps(batches, "text"):
+            waiting.append(_features(batch.column("text")))
+            labels.append(batch.column("label").to_numpy())
+            # the last block of a task has BLOCK_DOCUMENTS at least, if the task does
+            while sum(map(len, labels)) >= 2 * BLOCK_DOCUMENTS:
+                fit(BLOCK_DOCUMENTS)
+        if labels:
+            fit(2 * BLOCK_DOCUMENTS)
+        if used:
+            yield pa.RecordBatch.from_arrays([pa.array(range(WIDTH), pa.int32()), pa.array(total),
+                                              pa.array(np.full(WIDTH, used))], names=["at", "total", "used"])
+    return run
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", rows_per_label: int = 3000, pairs: int = 30000, seed: int = 11) -> QualityModel:
-    """Learn from about `rows_per_label` documents of label 1 and of label 0, paired at random.
+                label_col: str = "quality", seed: int = 11) -> QualityModel:
+    """Learn from all documents of label 1 and of label 0.
 
-    The sample is drawn from `labels` alone, by a hash of the id, so that only
-    its ids meet the texts. Rows without an id, text or label are left out, and
-    repeated label rows count once. Without rows of both labels every text gets
-    the score 0.5.
+    Tasks fit blocks of documents, paired at random, and the weights are the mean
+    over all blocks. The threshold comes from the scores of all labelled documents.
+    Rows without an id, text or label are left out, and repeated label rows count
+    once. Without rows of both labels every text gets the score 0.5.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().distinct()
-    totals = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    # about 2 * rows_per_label rows
-    sample = F.broadcast(sample_per_label(known, "label", F.col("id"), rows_per_label, totals))
+    known = stage(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
+                  .where("label in (0, 1)").distinct())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    found = texts.join(sample, "id").select("text", "label").mapInArrow(_features, "label int, features binary").toPandas()
-    found = found.sort_values(["label", "features"], ignore_index=True)
-    width = (1 << BITS) + 2 * _STEPS
-    features = np.frombuffer(b"".join(found["features"]), dtype=np.float32).reshape(-1, width)
-    good, bad = (np.flatnonzero(found["label"] == label) for label in (1, 0))
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(width, dtype=np.float32), 0.0)
-    draw = np.random.default_rng(seed)
-    weights = fit_pairs(features, draw.choice(good, pairs), draw.choice(bad, pairs))
-    score = features @ weights
-    order = np.argsort(score)
-    share = np.where(found["label"] == 1, totals[1] / len(good), totals[0] / len(bad))[order]
-    below = np.searchsorted(np.cumsum(share) / share.sum(), totals[0] / (totals[0] + totals[1]) - 1e-9)
-    around = score[order][[below, min(below + 1, len(score) - 1)]]
-    return QualityModel(weights, float(around.mean()))
+    # only texts with a label are shuffled
+    found = (flag_possible(texts, known, ["id"]).where("possible").join(known, "id").select("text", "label")
+             .mapInArrow(_block_weights(seed), "at int, total double, used long")
+             .groupBy("at").agg((F.sum("total") / F.sum("used")).alias("weight")).orderBy("at").toPandas())
+    if found.empty:
+        return QualityModel(np.zeros(WIDTH, dtype=np.float32), 0.0)
+    weights = found["weight"].to_numpy(np.float32)
+    scored = texts.mapInArrow(_raw_scores(weights), f"id {texts.schema['id'].dataType.simpleString()}, score double")
+    # scores in steps of 0.001, so that few values are left to put in order
+    counts = stage(scored.join(known, "id").groupBy(F.round("score", 3).alias("score"))
+                   .agg(F.count("*").alias("n"), F.count(F.when(F.col("label") == 0, 1)).alias("bad")))
+    total, bad = counts.agg(F.sum("n"), F.sum("bad")).first()
+    threshold = counts.agg(F.percentile("score", F.lit(float((bad - 0.5) / (total - 1))), F.col("n"))).first()[0]
+    return QualityModel(weights, float(threshold))
+
+
+def _linear_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    grams_weight, steps_weight = np.append(weights[:1 << BITS] * SHARE_SCALE, 0.0), weights[1 << BITS:]
+    grams, offsets = _grams(texts)
+    sizes = np.diff(offsets) - 2
+    length, new = _steps(texts, sizes)
+    return (np.add.reduceat(grams_weight[grams], offsets[:-1]) / np.maximum(sizes, 1)
+            + (steps_weight[length] + steps_weight[_STEPS + new]))
+
+
+def _raw_scores(weights: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_steps(batches, "text"):
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(_linear_scores(batch.column("text"), weights))],
+                                             names=["id", "score"])
+    return run
 
 
 def _score(model: QualityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams_weight = np.append(model.weights[:1 << BITS] * SHARE_SCALE, 0.0)
-        steps_weight = model.weights[1 << BITS:]
         for batch in text_steps(batches, "text"):
-            grams, offsets = _grams(batch.column("text"))
-            sizes = np.diff(offsets) - 2
-            score = np.add.reduceat(grams_weight[grams], offsets[:-1]) / np.maximum(sizes, 1)
-            length, new = _steps(batch.column("text"), sizes)
-            score += steps_weight[length] + steps_weight[_STEPS + new] - model.threshold
+            score = _linear_scores(batch.column("text"), model.weights) - model.threshold
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(score, -30, 30))))], names=["id", "score"])
     return run
