@@ -178,8 +178,11 @@ def language_mixtures(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                                             "languages array<string>, shares array<double>")
 
 
-def recognised_words(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Share of each text's words with letters that some language makes likelier than chance; 0 without such words."""
+def recognised_words(texts: pa.Array, model: LanguageModel, spoken: np.ndarray | None = None) -> np.ndarray:
+    """Share of each text's words with letters that some language makes likelier than chance; 0 without such words.
+
+    `spoken` (text, language) limits the languages of each text.
+    """
     data, offsets, grams = _grams(texts)
     inside = in_word(data)
     first = inside.copy()
@@ -188,9 +191,11 @@ def recognised_words(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     if not len(words):
         return np.zeros(len(texts))
     likelier = np.zeros(len(words), dtype=bool)
-    for row in model.log_probability:
+    text = np.searchsorted(offsets, words, side="right") - 1
+    for language, row in enumerate(model.log_probability):
         gain = np.where(inside, np.append(row, np.float32(0))[grams] + np.float32(BITS * np.log(2)), np.float32(0))
-        likelier |= np.add.reduceat(gain, words) > 0
+        found = np.add.reduceat(gain, words) > 0
+        likelier |= found if spoken is None else found & spoken[text, language]
     letters = np.logical_or.reduceat((data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))), words)
     bounds = np.searchsorted(words, offsets)
     count = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[bounds])
@@ -200,8 +205,8 @@ def recognised_words(texts: pa.Array, model: LanguageModel) -> np.ndarray:
 def drop_unknown_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """The rows of `docs` in a language of the model, with all their columns.
 
-    A text stays when at least LEAST_RECOGNISED of its words are likelier in
-    some language than by chance. Null and empty texts, and texts without
+    The languages of a text are those of its mixture. It stays when at least
+    LEAST_RECOGNISED of its words are likelier in one of them than by chance. Null and empty texts, and texts without
     letters, go. An empty model cannot tell languages apart, so then every text
     with letters stays.
     """
@@ -210,6 +215,7 @@ def drop_unknown_language(docs: DataFrame, model: LanguageModel, text_col: str =
             texts = batch.column(text_col)
             kept = pc.match_substring_regex(texts.fill_null(""), r"\p{L}")
             if model.labels:
-                kept = pc.and_(kept, pa.array(recognised_words(texts, model) >= LEAST_RECOGNISED))
+                spoken = text_shares(texts, model) > 0
+                kept = pc.and_(kept, pa.array(recognised_words(texts, model, spoken) >= LEAST_RECOGNISED))
             yield batch.filter(kept)
     return docs.mapInArrow(run, docs.schema)
