@@ -170,3 +170,17 @@ def test_budget_leaves_labelled_rows_in_place(spark):
     assert sorted(r.media_script_no for r in kept.collect()) == ["a", "b"]
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan
+
+
+def busy_hour():
+    """Views and clicks of an active inventory, and views of fifty others without clicks."""
+    start = utc(2024, 5, 1, 10)
+    return ([log_row("V", ip=f"1.1.1.{i % 9}", auid=f"u{i % 4}", at=start + timedelta(minutes=i)) for i in range(50)]
+            + [log_row("C", ip=f"1.1.1.{i}", at=start + timedelta(minutes=i)) for i in range(6)]
+            + [log_row("V", inventory=str(i), at=start) for i in range(200, 250)])
+
+
+def test_views_of_other_inventories_are_left_out_before_the_shuffle(spark):
+    log = log_frame(spark, busy_hour())
+    views = L._perhaps_active(L.with_hour(L.valid_views(log)), L.active_inventories(L.valid_clicks(log)))
+    assert Counter(r.inventory_id for r in views.collect()) == {"100": 50}
