@@ -2,6 +2,7 @@ from collections import Counter
 from datetime import timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ctrforge.operators import labeling as L
@@ -172,6 +173,26 @@ def test_budget_leaves_labelled_rows_in_place(spark):
     assert "strategy=broadcast" in plan
 
 
+def shuffles_above(plan, *columns):
+    """Most shuffles that rows with these columns pass on their way from the scan to the result."""
+    above, most = [], 0
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, text) for d, text in above if d < depth] + [(depth, line)]
+        if "Scan" in line and all(column in line for column in columns):
+            most = max(most, sum("Exchange hashpartitioning" in text for _, text in above))
+    return most
+
+
+@pytest.fixture
+def sort_merge_only(spark):
+    """Plans as for tables that are too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def busy_hour():
     """Views and clicks of an active inventory, and views of fifty others without clicks."""
     start = utc(2024, 5, 1, 10)
@@ -184,3 +205,11 @@ def test_views_of_other_inventories_are_left_out_before_the_shuffle(spark):
     log = log_frame(spark, busy_hour())
     views = L._perhaps_active(L.with_hour(L.valid_views(log)), L.active_inventories(L.valid_clicks(log)))
     assert Counter(r.inventory_id for r in views.collect()) == {"100": 50}
+
+
+def test_exposures_shuffle_matched_views_once_after_the_clicks(spark, scratch, sort_merge_only):
+    log_frame(spark, busy_hour()).write.parquet(f"{scratch}/ad_log.parquet")
+    out = click_reports.ctr_by_exposure(spark, scratch)
+    # to the clicks, to the other views of the pair and hour, and as counts for each exposure
+    assert shuffles_above(out._jdf.queryExecution().executedPlan().toString(), "auid", "inventory_id") == 3
+    assert sum(r.views for r in out.collect()) == 100
