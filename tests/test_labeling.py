@@ -213,3 +213,11 @@ def test_exposures_shuffle_matched_views_once_after_the_clicks(spark, scratch, s
     # to the clicks, to the other views of the pair and hour, and as counts for each exposure
     assert shuffles_above(out._jdf.queryExecution().executedPlan().toString(), "auid", "inventory_id") == 3
     assert sum(r.views for r in out.collect()) == 100
+
+
+def test_views_are_shuffled_once_for_their_inventory_and_clicks(spark, scratch, sort_merge_only):
+    log_frame(spark, busy_hour()).write.parquet(f"{scratch}/ad_log.parquet")
+    rows = L.labelled_copies(spark.read.parquet(f"{scratch}/ad_log.parquet"), utc(2024, 5, 2))
+    assert shuffles_above(rows._jdf.queryExecution().executedPlan().toString(), "browser", "inventory_id") == 1
+    # the six addresses that clicked have 35 of the 50 views
+    assert sum(r.view_copies for r in rows.collect() if r.click_yn) == 35
