@@ -11,8 +11,8 @@ per row, not per micro-batch, so results do not depend on batch sizes:
   the maximum before each block comes from a running maximum over the block
   maxima (one small row per block) and the maximum carried from earlier
   batches, and the maximum before each row inside its block from a window
-  over that block alone. Only blocks whose smallest timestamp could be late
-  need that window; the rows of all others stay where they are.
+  over that block alone. Only blocks that raise the maximum and hold rows that
+  could be late need that window; the rows of all others stay where they are.
 
 Every micro-batch goes through ``foreachBatch`` and writes only partitions
 keyed by its own batch id, with overwrite. A batch replayed after a restart
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,11 +42,12 @@ STREAM_LABEL_COLUMNS = ["log_dttm", "stats_dttm", "stats_hh", "stats_minute", "m
                         "adver_id", "advrts_tp_code", "remote_ip", "click_yn"]
 
 
-def read_log_stream(spark: SparkSession, path_glob: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """The raw log as a stream with its file-order key columns; batches of BATCH_BYTES where `files_per_trigger` is None."""
+def read_log_stream(spark: SparkSession, path_glob: str, files_per_trigger: int | None = 1,
+                    columns: list[str] = RAW_LOG_COLUMNS) -> DataFrame:
+    """Columns of the raw log as a stream with its file-order key columns; batches of BATCH_BYTES where `files_per_trigger` is None."""
     limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     stream = spark.readStream.schema(RAW_LOG_SCHEMA).option(*limit).parquet(path_glob)
-    return stream.select(*RAW_LOG_COLUMNS, F.col("_metadata.file_modification_time").alias("_mtime"),
+    return stream.select(*columns, F.col("_metadata.file_modification_time").alias("_mtime"),
                          F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
@@ -55,23 +56,34 @@ def stream_glob(table_path: str) -> str:
     return table_path[:-1] + "[" + table_path[-1] + "]"
 
 
+def _is_late(at: str, allowance: timedelta, *before: Column | str) -> Column:
+    """Whether a timestamp is more than the allowance before the largest of others, of which some may be NULL."""
+    return F.coalesce(F.col(at) < F.greatest(*before) - F.expr(f"INTERVAL {int(allowance.total_seconds())} SECONDS"), F.lit(False))
+
+
+def ordered_blocks(blocked: DataFrame, carried: Column, allowance: timedelta) -> DataFrame:
+    """Each block with the largest timestamp of the batch before it, and whether its rows must be looked at in order (``_mixed``)."""
+    order = ["_mtime", "_file", "_block"]
+    blocks = blocked.groupBy(*order).agg(F.max("created_date").alias("_block_max"), F.min("created_date").alias("_block_min"))
+    # one row per block of a million rows: a small table, ordered once
+    before_block = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before_block", F.max("_block_max").over(before_block))
+    # in a block that does not raise the maximum, the one before the block holds for every row
+    raises = F.coalesce(F.col("_block_max") > F.greatest(carried, "_before_block"), F.lit(True))
+    return blocks.select(*order, "_before_block",
+                         (raises & _is_late("_block_min", allowance, carried, "_before_block", "_block_max")).alias("_mixed"))
+
+
 def flag_late(batch: DataFrame, carried_max: int | None, allowance: timedelta = LATENESS) -> DataFrame:
     """Add ``late`` to each row of a batch, given the largest timestamp of earlier batches in epoch microseconds."""
     blocked = batch.withColumn("_block", F.floor(F.col("_row") / BLOCK_ROWS))
-    block_order = ["_mtime", "_file", "_block"]
-    blocks = blocked.groupBy(*block_order).agg(F.max("created_date").alias("_block_max"), F.min("created_date").alias("_block_min"))
-    # one row per block of a million rows: a small table, ordered once
-    before_block = Window.orderBy(*block_order).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before_block", F.max("_block_max").over(before_block))
     carried = F.timestamp_micros(F.lit(carried_max).cast("long"))
-    is_late = lambda at, *before: F.coalesce(
-        F.col(at) < F.greatest(carried, *before) - F.expr(f"INTERVAL {int(allowance.total_seconds())} SECONDS"), F.lit(False))
-    blocks = blocks.select(*block_order, "_before_block", is_late("_block_min", "_before_block", "_block_max").alias("_mixed"))
-    rows = blocked.join(F.broadcast(blocks), block_order)
+    rows = blocked.join(F.broadcast(ordered_blocks(blocked, carried, allowance)), ["_mtime", "_file", "_block"])
     in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     mixed = rows.where("_mixed").withColumn("_before_row", F.max("created_date").over(in_block))
-    flagged = mixed.withColumn("late", is_late("created_date", "_before_block", "_before_row")).drop("_before_row")
-    return rows.where("not _mixed").withColumn("late", F.lit(False)).unionByName(flagged).drop("_block", "_before_block", "_mixed")
+    flagged = mixed.withColumn("late", _is_late("created_date", allowance, carried, "_before_block", "_before_row")).drop("_before_row")
+    others = rows.where("not _mixed").withColumn("late", _is_late("created_date", allowance, carried, "_before_block"))
+    return others.unionByName(flagged).drop("_block", "_before_block", "_mixed")
 
 
 MAX_SEEN_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType())])
@@ -122,7 +134,7 @@ def _prepare_batch(state: StreamState, batch: DataFrame, batch_id: int) -> DataF
     carried = state.carried_max(batch_id)
     state.write_batch("max_seen", batch.agg(F.greatest(F.unix_micros(F.max("created_date")), F.lit(carried).cast("long"))
                                                .alias("max_micros")), batch_id)
-    return flag_late(batch, carried, state.allowance).where(~F.col("late")).select(*RAW_LOG_COLUMNS)
+    return flag_late(batch, carried, state.allowance).where(~F.col("late")).drop("late", "_mtime", "_file", "_row")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -138,6 +150,10 @@ COUNT_SCHEMA = T.StructType([T.StructField("hour", T.TimestampType()), T.StructF
                              T.StructField("batch_id", T.LongType())])
 
 
+#: The columns that views and clicks are counted from.
+COUNTED_COLUMNS = ["log_type", "inventory_id", "ad_campaign", "ad_type", "remote_ip", "created_date"]
+
+
 def hourly_counts(rows: DataFrame) -> DataFrame:
     """Valid views and clicks per UTC hour and inventory of non-late rows."""
     view, click = L.is_valid_view(require_inventory=True), L.is_valid_click()
@@ -154,7 +170,7 @@ def run_hourly_counts(spark: SparkSession, log_path: str, folder: str, files_per
         rows = _prepare_batch(state, batch, batch_id)
         state.write_batch("counts", hourly_counts(rows), batch_id)
 
-    _run(read_log_stream(spark, stream_glob(log_path), files_per_trigger), handle, state.path("checkpoint"))
+    _run(read_log_stream(spark, stream_glob(log_path), files_per_trigger, COUNTED_COLUMNS), handle, state.path("checkpoint"))
     return state
 
 
@@ -238,7 +254,7 @@ def run_labelling_stream(spark: SparkSession, log_path: str, folder: str, min_cl
             # the stored columns do not include the batch time
             state.write_batch("labels", _labels_for_hours(state, closing, None, min_clicks), batch_id)
 
-    _run(read_log_stream(spark, stream_glob(log_path), files_per_trigger), handle, state.path("checkpoint"))
+    _run(read_log_stream(spark, stream_glob(log_path), files_per_trigger, PENDING_COLUMNS), handle, state.path("checkpoint"))
     return state
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ctrforge.plans import labelling as P
 from ctrforge.plans.defaults import output_path
@@ -129,6 +130,18 @@ def test_copies_far_ahead_of_their_originals_are_not_late_by_default(spark, scra
     assert sorted(r.clicks for r in H.final_counts(state).collect()) == [1, 3]
 
 
+def test_only_blocks_that_raise_the_maximum_are_read_in_order(spark, monkeypatch):
+    """Made-up log of one file whose rows jump back and forth by days, in blocks of two rows."""
+    monkeypatch.setattr(H, "BLOCK_ROWS", 2)
+    days = [20, 0, 1, 19, 30, 3, 25, 2]
+    batch = spark.createDataFrame([(utc(2024, 5, 1) + timedelta(days=day), utc(2024, 7, 1), "log", row) for row, day in enumerate(days)],
+                                  "created_date timestamp, _mtime timestamp, _file string, _row long")
+    late = {r["_row"]: r.late for r in H.flag_late(batch, None, TWO_DAYS).collect()}
+    assert late == {row: day < max(days[:row], default=0) - 2 for row, day in enumerate(days)}
+    blocks = H.ordered_blocks(batch.selectExpr("*", "_row div 2 as _block"), F.lit(None).cast("timestamp"), TWO_DAYS)
+    assert [r["_mixed"] for r in blocks.orderBy("_block").collect()] == [True, False, True, False]
+
+
 def test_entry_points_read_many_small_files_in_one_batch(spark, scratch):
     """Made-up log of twelve files; a batch for each would take twelve times as long."""
     rows = traffic()[:-3]
