@@ -3,10 +3,9 @@
 Alternating large-star and small-star steps (Kiveris et al., "Connected
 Components in MapReduce and Beyond") hang every node below the smallest node it
 can see until each component is one star. A step is a grouped minimum and a
-lookup; links never leave the executors, and only two totals per round reach
-the driver, to see whether a round changed anything. Before the first step
-every task replaces its own links by stars, which leaves fewer links to shuffle
-and fewer rounds.
+lookup; links never leave the executors, and only whether all are stars reaches
+the driver. Before the first step and after every round each task replaces its
+own links by stars, which leaves fewer links to shuffle and fewer rounds.
 """
 
 from __future__ import annotations
@@ -78,6 +77,19 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _hang_below(links, below).union(below).distinct()
 
 
+def _merged(links: DataFrame) -> DataFrame:
+    """Links that were just shuffled, turned into stars once more where they now lie, and stored."""
+    return stage(links.mapInArrow(_local_stars, links.schema))
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node hangs below one other at most, and none below a node that hangs itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return nodes.where("hangs > 1 or (hangs = 1 and holds = 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (a, b), two columns of one type.
 
@@ -86,14 +98,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     # stored first: links often come from a Python step, and two in one task need twice the memory
     links = stage(links.toDF("a", "b").where("a != b"))
-    links = stage(links.mapInArrow(_local_stars, links.schema).distinct())
-    total = None
-    while True:
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == total:
-            break
-        total = now
+    links = _merged(links.mapInArrow(_local_stars, links.schema).distinct())
+    while not _all_stars(links):
         # stored in between: one plan for both steps has several times the shuffles
-        links = stage(_small_star(stage(_large_star(links))))
+        links = _merged(_small_star(stage(_large_star(links))))
     below = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return below.union(links.select(F.col("b"), F.col("b")).distinct())
